@@ -59,3 +59,29 @@ def item_revenue(item: str | Column) -> Column:
 def item_revenue_or_zero(item: str | Column) -> Column:
     """Like ``item_revenue`` but a malformed item counts 0."""
     return F.coalesce(item_revenue(item), F.lit(0).cast(REVENUE_TYPE))
+
+
+# Accumulator type when summing item revenue inside one product list.
+LIST_TOTAL_TYPE = "decimal(38,12)"
+
+
+def list_items(product_list: str | Column) -> Column:
+    """Pieces of a product list split on every ','; a NULL or '' list is one NULL item."""
+    c = col_of(product_list)
+    return F.when(c.isNull() | (c == F.lit("")), F.array(F.lit(None).cast("string"))).otherwise(
+        F.split(c, ",", -1)
+    )
+
+
+def list_revenue(product_list: str | Column) -> Column:
+    """Exact revenue of a whole product list, malformed items counting 0."""
+    return F.aggregate(
+        list_items(product_list),
+        F.lit(0).cast(LIST_TOTAL_TYPE),
+        lambda acc, x: (acc + item_revenue_or_zero(x)).cast(LIST_TOTAL_TYPE),
+    )
+
+
+def list_malformed_items(product_list: str | Column) -> Column:
+    """Number of malformed items in a product list."""
+    return F.size(F.filter(list_items(product_list), lambda x: item_is_malformed(x)))

@@ -44,6 +44,17 @@ def parse_epoch_seconds(c: str | Column) -> Column:
     return F.when(s.rlike(_EPOCH_PATTERN), s.try_cast("bigint"))
 
 
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of Spark's DateType.
+_FIRST_DAY, _LAST_DAY = -719162, 2932896
+
+
 def utc_day(seconds: str | Column) -> Column:
-    """UTC calendar date of epoch seconds, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(col_of(seconds) / F.lit(86400)).cast("int"))
+    """UTC calendar date of epoch seconds, independent of the session time zone.
+
+    NULL when the time is NULL or its date lies outside 0001-01-01..9999-12-31
+    (for example a millisecond value read as seconds).
+    """
+    days = F.floor(col_of(seconds) / F.lit(86400))
+    return F.when(
+        days.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(days.cast("int"))
+    )

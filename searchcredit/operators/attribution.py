@@ -33,12 +33,15 @@ def touch_rows(vhits: DataFrame) -> DataFrame:
     )
 
 
-def credit_pairs(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def credit_pairs(
+    vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS, purchase_columns: tuple[str, ...] = ()
+) -> DataFrame:
     """One row per credited purchase.
 
     Input: ``visitor_hits`` with ``referrer`` and ``product_list`` kept.
     Output: search_hit_id, search_time, referrer, purchase_hit_id,
-    purchase_time, product_list ('' as NULL).
+    purchase_time, product_list ('' as NULL), plus ``purchase_columns`` of the
+    purchase hit.
     """
     rows = touch_rows(vhits).select(
         "visitor",
@@ -48,6 +51,7 @@ def credit_pairs(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) -> Da
         "is_purchase",
         blank_to_null("referrer").alias("referrer"),
         blank_to_null("product_list").alias("product_list"),
+        *purchase_columns,
     )
     prev = F.struct(
         F.col("hit_id").alias("hit_id"),
@@ -67,6 +71,7 @@ def credit_pairs(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) -> Da
         F.col("hit_id").alias("purchase_hit_id"),
         F.col("t").alias("purchase_time"),
         F.col("product_list"),
+        *purchase_columns,
     )
 
 

@@ -29,7 +29,7 @@ from searchcredit.operators.ordered import (
 def touch_rows(vhits: DataFrame) -> DataFrame:
     """Searches and purchases of visitors with a non-blank ip."""
     return vhits.where(
-        (F.col("visitor") != "") & (F.coalesce(F.col("is_search"), F.lit(False)) | F.col("is_purchase"))
+        F.col("ip").isNotNull() & (F.coalesce(F.col("is_search"), F.lit(False)) | F.col("is_purchase"))
     )
 
 

@@ -28,20 +28,26 @@ def flag_searches(hits: DataFrame, engine_domains: list[str]) -> DataFrame:
     return hits.select("hit_id", is_search("referrer", engine_domains).alias("is_search"))
 
 
-def visitor_hits(typed_hits: DataFrame, engine_domains: list[str], *keep: str) -> DataFrame:
+def visitor_hits(
+    typed_hits: DataFrame, engine_domains: list[str], *keep: str, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Typed hits -> hit_id, visitor, t, is_search, is_purchase and ``keep`` columns.
 
     ``visitor`` is the ip with blank mapped to '' so it can be a join and
-    partition key; ``ip`` is kept with blank as NULL.
+    partition key; ``ip`` is kept with blank as NULL. With ``scope`` columns
+    (for example ``source_file``) the visitor key also includes them, so
+    journeys never cross scopes.
     """
+    ip_key = F.coalesce(F.col("ip"), F.lit(""))
+    visitor = F.struct(*[F.col(c) for c in scope], ip_key.alias("ip")) if scope else ip_key
     return typed_hits.select(
         "hit_id",
-        F.coalesce(F.col("ip"), F.lit("")).alias("visitor"),
+        visitor.alias("visitor"),
         blank_to_null("ip").alias("ip"),
         F.col("hit_time_gmt").alias("t"),
         is_search("referrer", engine_domains).alias("is_search"),
         is_purchase("event_list").alias("is_purchase"),
-        *[c for c in keep if c not in ("ip",)],
+        *[c for c in dict.fromkeys([*keep, *scope]) if c != "ip"],
     )
 
 

@@ -2,10 +2,13 @@
 
 ``row_number()`` over an unpartitioned window moves every row into one task.
 ``global_row_number`` instead range-partitions and sorts the rows across the
-cluster, materialises that sorted layout once (reliable checkpoint), and adds
-to each row's position in its partition the number of rows in all earlier
-partitions. The per-partition counts have one row per partition, so their
-broadcast is bounded by the partition count, not by the data.
+cluster, materialises that sorted layout once (reliable checkpoint in the
+session's checkpoint folder), and adds to each row's position in its
+partition the number of rows in all earlier partitions. The per-partition
+counts have one row per partition, so their broadcast is bounded by the
+partition count, not by the data. The layout must be materialised because a
+recomputed range partitioning may draw different boundaries; without a
+checkpoint folder the numbering falls back to one ordered window.
 
 Top-k reports use ``top_n`` instead: a distributed take-ordered (each task
 keeps only its best k rows) followed by numbering those k rows.
@@ -25,6 +28,8 @@ def global_row_number(df: DataFrame, order: list[Column], out: str = "rank_no")
     """Add ``out``: 1-based position of each row in ``order`` (which must be total)."""
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
+        if not spark.conf.get("spark.checkpoint.dir", None):
+            return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     laid_out = (
         df.orderBy(*order)

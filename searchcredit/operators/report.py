@@ -59,20 +59,24 @@ def report_lines(
     rules: DataFrame,
     *,
     width: int = DEFAULT_BUCKET_SECONDS,
+    scope: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """(lines, credited_items) for the report, without joining searches back.
 
     Every search contributes a 0 line and every credited item a revenue line;
     sums per key equal those of ``keyword_lines``. ``credited_items`` holds
     purchase_hit_id, item_no, product, search_hit_id, revenue, is_malformed.
+    ``scope`` columns (kept in ``vhits``) are carried onto every line.
     """
-    pairs = credit_pairs(vhits, width=width)
-    items = explode_items(pairs.select("search_hit_id", "referrer", "purchase_hit_id", "product_list"))
+    pairs = credit_pairs(vhits, width=width, purchase_columns=scope)
+    items = explode_items(
+        pairs.select("search_hit_id", "referrer", "purchase_hit_id", "product_list", *scope)
+    )
     items = with_item_revenue(items, "product", lenient=True)
-    zero = search_rows(vhits).select(
-        "referrer", F.lit(0).cast(REVENUE_TYPE).alias("revenue")
+    zero = search_rows(vhits, *scope).select(
+        "referrer", *scope, F.lit(0).cast(REVENUE_TYPE).alias("revenue")
     )
-    lines = zero.unionByName(items.select("referrer", "revenue"))
+    lines = zero.unionByName(items.select("referrer", *scope, "revenue"))
     lines = with_engine_and_keyword(lines, engines, rules)
     return lines, items
 

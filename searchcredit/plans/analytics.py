@@ -331,7 +331,7 @@ def time_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitors with two or more purchases: spend and credited purchases."""
-    p = _purchase_facts(load_inputs(spark, data_dir)).where(F.col("visitor") != "")
+    p = _purchase_facts(load_inputs(spark, data_dir)).where(F.col("ip").isNotNull())
     g = p.groupBy("visitor").agg(
         F.count(F.lit(1)).alias("purchases"),
         F.min("t").alias("first_purchase"),
@@ -351,7 +351,7 @@ def unattributed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(
         "hit_id",
         "ip",
-        F.when(F.col("visitor") == "", "no_visitor").otherwise("no_search_in_journey").alias("reason"),
+        F.when(F.col("ip").isNull(), "no_visitor").otherwise("no_search_in_journey").alias("reason"),
         _dbl("value").alias("revenue"),
     )
 
@@ -408,7 +408,7 @@ def page_url_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Sessions of each visitor split by ``gap`` seconds of inactivity."""
     inp = load_inputs(spark, data_dir)
-    vh = inp.visitors().where(F.col("visitor") != "")
+    vh = inp.visitors().where(F.col("ip").isNotNull())
     s = number_sessions(vh, gap)
     return s.groupBy(F.col("visitor").alias("ip"), "session_no").agg(
         F.min("t").alias("start_time"),
@@ -422,7 +422,7 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP_
 def cart_abandonment(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:
     """Share of cart sessions without a purchase, by the engine that started the session."""
     inp = load_inputs(spark, data_dir)
-    vh = inp.visitors("referrer", "event_list").where(F.col("visitor") != "")
+    vh = inp.visitors("referrer", "event_list").where(F.col("ip").isNotNull())
     vh = vh.withColumn("search_referrer", F.when(F.col("is_search"), F.col("referrer")))
     vh = with_registrable_domain(vh, "search_referrer", inp.rules, host_out="search_host", domain_out="search_domain")
     s = number_sessions(vh, gap)
@@ -449,7 +449,7 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     rolled up without rescanning.
     """
     s = facts.searches(load_inputs(spark, data_dir)).where(
-        (F.col("visitor") != "") & F.col("t").isNotNull()
+        F.col("ip").isNotNull() & F.col("t").isNotNull()
     )
     s = s.withColumn("day", utc_day("t"))
     g = s.groupBy("day", "search_engine_domain").agg(F.hll_sketch_agg("visitor", 12).alias("_sk"))

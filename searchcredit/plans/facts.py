@@ -92,7 +92,7 @@ def lines(inp: ReportInputs, *, first: bool = False) -> DataFrame:
 
 def journeys(inp: ReportInputs, *keep: str) -> DataFrame:
     """Every hit of a non-blank visitor with its journey_num."""
-    vh = inp.visitors(*keep).where(F.col("visitor") != "")
+    vh = inp.visitors(*keep).where(F.col("ip").isNotNull())
     return number_journeys(vh)
 
 

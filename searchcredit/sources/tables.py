@@ -71,8 +71,8 @@ def scan_hits(hits: DataFrame) -> DataFrame:
 
     '' becomes NULL in every text column (no other trimming or case change);
     ``hit_time_gmt`` becomes a bigint or NULL when it is not a plain integer.
-    ``hit_id`` and ``source_file`` are copied. Fails clearly when a required
-    column is missing.
+    ``hit_id``, ``source_file`` and any further columns are copied. Fails
+    clearly when a required column is missing.
     """
     require_columns(hits)
     cols = [F.col("hit_id"), F.col("source_file")]
@@ -83,4 +83,6 @@ def scan_hits(hits: DataFrame) -> DataFrame:
             cols.append(blank_to_null(c).alias(c))
         else:
             cols.append(F.lit(None).cast("string").alias(c))
+    known = {"hit_id", "source_file", *EXPORT_COLUMNS}
+    cols += [F.col(c) for c in hits.columns if c not in known]
     return hits.select(*cols)

@@ -20,11 +20,8 @@ def is_purchase(event_list: str | Column) -> Column:
     '1' and '01' are purchases; NULL, '', '1,200', '1.0', '11' are not.
     Never NULL.
     """
-    s = strip_ws(event_list)
-    return F.coalesce(
-        s.rlike(r"^[0-9]+$") & (F.regexp_replace(s, r"^0+", "") == F.lit(PURCHASE_CODE)),
-        F.lit(False),
-    )
+    # Zeros followed by a single '1' is the only digit string whose value is 1.
+    return F.coalesce(F.ltrim(strip_ws(event_list), F.lit("0")) == F.lit(PURCHASE_CODE), F.lit(False))
 
 
 def event_codes(event_list: str | Column) -> Column:

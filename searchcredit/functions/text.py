@@ -10,13 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space removed around keywords and numbers: Unicode white space plus the
-# four ASCII separators (0x1C-0x1F) that Python's str.strip also removes.
-_WS = r"[\s\x1c-\x1f]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# White space removed around keywords and numbers: the Unicode white space
+# characters plus the four ASCII separators 0x1C-0x1F, as a plain character set
+# so stripping needs no regular expression.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
-# Hit time: optional minus sign and 1 to 18 ASCII digits, read in base 10.
-_EPOCH_PATTERN = r"^-?[0-9]{1,18}$"
+# Most digits a hit time may have.
+_MAX_EPOCH_DIGITS = 18
 
 
 def col_of(c: str | Column) -> Column:
@@ -31,7 +35,7 @@ def blank_to_null(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space (Unicode-aware)."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def parse_epoch_seconds(c: str | Column) -> Column:
@@ -41,7 +45,10 @@ def parse_epoch_seconds(c: str | Column) -> Column:
     A 13-digit millisecond value is kept as read.
     """
     s = strip_ws(c)
-    return F.when(s.rlike(_EPOCH_PATTERN), s.try_cast("bigint"))
+    value = s.try_cast("bigint")
+    digits = F.length(s) - F.when(s.startswith("-"), 1).otherwise(0)
+    plain = ~s.startswith("+") & (digits >= 1) & (digits <= _MAX_EPOCH_DIGITS)
+    return F.when(value.isNotNull() & plain, value)
 
 
 # Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of Spark's DateType.

@@ -51,7 +51,12 @@ def query_pairs(url: str | Column) -> Column:
     Pieces are split on '&' and at their first '='; a piece without '=' has an
     empty value. Names repeat, so the result is an array rather than a map.
     """
-    q = query_string(url)
+    return pairs_of_query(query_string(url))
+
+
+def pairs_of_query(query: str | Column) -> Column:
+    """``query_pairs`` for an already extracted query string (NULL: no pairs)."""
+    q = col_of(query)
     pieces = F.split(F.coalesce(q, F.lit("")), "&")
 
     def to_pair(p: Column) -> Column:
@@ -71,6 +76,13 @@ def raw_keyword(url: str | Column, param: str | Column) -> Column:
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
+def keyword_from_query(query: str | Column, param: str | Column) -> Column:
+    """Decoded value of the last pair named exactly ``param`` in a query string, or NULL."""
+    p = col_of(param)
+    matches = F.filter(pairs_of_query(query), lambda x: x["name"] == p)
+    return F.try_element_at(matches, F.lit(-1))["value"]
+
+
 def normalise_keyword(raw: Column) -> Column:
     """Lower-case and strip a raw keyword; a missing keyword becomes '<error>'."""
     return F.coalesce(strip_ws(F.lower(raw)), F.lit(MISSING_KEYWORD))

@@ -33,34 +33,50 @@ def touch_rows(vhits: DataFrame) -> DataFrame:
     )
 
 
-def credit_pairs(
-    vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS, purchase_columns: tuple[str, ...] = ()
+def touch_sequence(
+    vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS, columns: tuple[str, ...] = ()
 ) -> DataFrame:
-    """One row per credited purchase.
-
-    Input: ``visitor_hits`` with ``referrer`` and ``product_list`` kept.
-    Output: search_hit_id, search_time, referrer, purchase_hit_id,
-    purchase_time, product_list ('' as NULL), plus ``purchase_columns`` of the
-    purchase hit.
-    """
+    """Searches and purchases of non-blank visitors, each with
+    ``prev_touch``: the visitor's previous such row."""
+    is_s = F.coalesce(F.col("is_search"), F.lit(False))
     rows = touch_rows(vhits).select(
         "visitor",
+        "ip",
         "t",
         "hit_id",
         "is_search",
         "is_purchase",
         blank_to_null("referrer").alias("referrer"),
         blank_to_null("product_list").alias("product_list"),
-        *purchase_columns,
+        *columns,
     )
     prev = F.struct(
         F.col("hit_id").alias("hit_id"),
         F.col("t").alias("t"),
-        F.coalesce(F.col("is_search"), F.lit(False)).alias("is_search"),
+        is_s.alias("is_search"),
         F.col("is_purchase").alias("is_purchase"),
         F.col("referrer").alias("referrer"),
     )
-    withprev = previous_in_order(rows, prev, "prev_touch", width=width).where(F.col("is_purchase"))
+    return previous_in_order(rows, prev, "prev_touch", width=width)
+
+
+def credit_pairs(
+    vhits: DataFrame,
+    *,
+    width: int = DEFAULT_BUCKET_SECONDS,
+    purchase_columns: tuple[str, ...] = (),
+    sequence: DataFrame | None = None,
+) -> DataFrame:
+    """One row per credited purchase.
+
+    Input: ``visitor_hits`` with ``referrer`` and ``product_list`` kept (or a
+    ready ``touch_sequence``). Output: search_hit_id, search_time, referrer,
+    purchase_hit_id, purchase_time, product_list ('' as NULL), plus
+    ``purchase_columns`` of the purchase hit.
+    """
+    if sequence is None:
+        sequence = touch_sequence(vhits, width=width, columns=purchase_columns)
+    withprev = sequence.where(F.col("is_purchase"))
     self_search = F.coalesce(F.col("is_search"), F.lit(False))
     prev_ok = F.col("prev_touch.is_search") & ~F.col("prev_touch.is_purchase")
     credited = withprev.where(self_search | F.coalesce(prev_ok, F.lit(False)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.functions.urls import normalise_keyword, raw_keyword
+from searchcredit.functions.urls import keyword_from_query, normalise_keyword, query_string
 from searchcredit.operators.domains import with_query_param, with_registrable_domain
 
 
@@ -26,6 +26,8 @@ def with_engine_and_keyword(
     """
     d = with_registrable_domain(df, referrer, rules, host_out="_host", domain_out="search_engine_domain")
     d = with_query_param(d, engines)
-    d = d.withColumn("raw_keyword", raw_keyword(referrer, "query_param"))
-    d = d.withColumn("search_keyword", normalise_keyword(F.col("raw_keyword"))).drop("_host")
+    # The query string is cut once and reused by the pair decoding.
+    d = d.withColumn("_query", query_string(referrer))
+    d = d.withColumn("raw_keyword", keyword_from_query("_query", "query_param"))
+    d = d.withColumn("search_keyword", normalise_keyword(F.col("raw_keyword"))).drop("_host", "_query")
     return d if keep_raw else d.drop("raw_keyword")

@@ -136,12 +136,13 @@ def previous_in_order(
     NULL for the visitor's first row.
 
     ``value`` must not be NULL itself (wrap it in a struct), so NULL can only
-    mean "no previous row".
+    mean "no previous row". The last row of every bucket comes from a
+    (visitor, bucket) aggregate that combines map-side before its shuffle, and
+    is handed to the first row of the visitor's next bucket.
     """
     local = Window.partitionBy("visitor", "_b").orderBy(*_forward())
     d = df.withColumn("_b", time_bucket(F.col("t"), width)).withColumn("_v", value)
     d = d.withColumn("_p", F.lag("_v").over(local))
-    # Last row of every bucket, handed to the first row of the next bucket.
     last = d.groupBy("visitor", "_b").agg(F.max_by("_v", order_key()).alias("_last"))
     by_bucket = Window.partitionBy("visitor").orderBy("_b")
     handoff = last.select("visitor", "_b", F.lag("_last").over(by_bucket).alias("_pb"))

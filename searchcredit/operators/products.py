@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.functions.products import item_is_malformed, item_revenue, item_revenue_or_zero
+from searchcredit.functions.products import REVENUE_TYPE, item_is_blank, item_price, item_quantity
 from searchcredit.functions.text import blank_to_null
 
 
@@ -28,5 +28,10 @@ def with_item_revenue(df: DataFrame, item_col: str = "product", *, lenient: bool
     A blank item is 0 and well-formed. A malformed item has NULL revenue, or 0
     when ``lenient``.
     """
-    rev = item_revenue_or_zero(item_col) if lenient else item_revenue(item_col)
-    return df.withColumn("is_malformed", item_is_malformed(item_col)).withColumn("revenue", rev)
+    blank = item_is_blank(item_col)
+    d = df.withColumn("_q", item_quantity(item_col)).withColumn("_p", item_price(item_col))
+    bad = ~blank & (F.col("_q").isNull() | F.col("_p").isNull())
+    product = (F.col("_q") * F.col("_p")).cast(REVENUE_TYPE)
+    zero = F.lit(0).cast(REVENUE_TYPE)
+    rev = F.when(blank, zero).otherwise(F.coalesce(product, zero) if lenient else product)
+    return d.withColumn("is_malformed", bad).withColumn("revenue", rev).drop("_q", "_p")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchcredit.functions.products import REVENUE_TYPE
-from searchcredit.operators.attribution import credit_pairs
+from searchcredit.operators.attribution import credit_pairs, touch_sequence
 from searchcredit.operators.keywords import with_engine_and_keyword
 from searchcredit.operators.ordered import DEFAULT_BUCKET_SECONDS
 from searchcredit.operators.products import explode_items, with_item_revenue
@@ -68,7 +68,8 @@ def report_lines(
     purchase_hit_id, item_no, product, search_hit_id, revenue, is_malformed.
     ``scope`` columns (kept in ``vhits``) are carried onto every line.
     """
-    pairs = credit_pairs(vhits, width=width, purchase_columns=scope)
+    sequence = touch_sequence(vhits, width=width, columns=scope)
+    pairs = credit_pairs(vhits, sequence=sequence, purchase_columns=scope)
     items = explode_items(
         pairs.select("search_hit_id", "referrer", "purchase_hit_id", "product_list", *scope)
     )

@@ -52,3 +52,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    if spark.sparkContext.getCheckpointDir():
+        return True
+    d = spark.conf.get("spark.checkpoint.dir", None)
+    if d:
+        spark.sparkContext.setCheckpointDir(d)
+    return bool(d)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder;
+    without one, cache the result instead."""
+    if has_checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached

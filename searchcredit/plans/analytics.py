@@ -21,6 +21,7 @@ from searchcredit.functions.products import FACTOR_TYPE, item_fields, list_reven
 from searchcredit.functions.text import blank_to_null, strip_ws, utc_day
 from searchcredit.operators.attribution import credit_pairs
 from searchcredit.operators.domains import with_registrable_domain
+from searchcredit.operators.graph import page_rank, transitions
 from searchcredit.operators.keywords import with_engine_and_keyword
 from searchcredit.operators.ranking import top_n
 from searchcredit.operators.ordered import order_key
@@ -495,3 +496,15 @@ def stratified_search_sample(
     w = Window.partitionBy("search_engine_domain").orderBy("_key", "hit_id")
     picked = s.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
     return picked.select("hit_id", "search_engine_domain", "search_keyword", blank_to_null("referrer").alias("referrer"))
+
+
+# ----------------------------------------------------------------- navigation graph
+
+
+def page_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of shop pages over visitors' page-to-page transitions."""
+    inp = load_inputs(spark, data_dir)
+    nodes = inp.typed.where(F.col("page_url").isNotNull()).select(F.col("page_url").alias("page")).distinct()
+    vh = inp.visitors("page_url").where(F.col("ip").isNotNull())
+    ranked = page_rank(nodes, transitions(vh))
+    return ranked.select(F.col("page").alias("page_url"), "score", "out_weight")

@@ -84,15 +84,12 @@ def read_report_file(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.options(**{k: v for k, v in _CSV_OPTIONS.items() if k not in ("nullValue", "emptyValue")})
         .option("multiLine", "true")
-        .option("nullValue", "\u0000")
-        .option("emptyValue", "")
         .schema("search_engine_domain string, search_keyword string, revenue string")
         .csv(path)
     )
-    # A multi-line file is read by one task in file order.
+    # A multi-line file is read by one task in file order. Report fields are
+    # never NULL, so an empty field is the empty string.
     return raw.select(
         (F.monotonically_increasing_id() + 1).cast("int").alias("line_no"),
-        "search_engine_domain",
-        "search_keyword",
-        "revenue",
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("search_engine_domain", "search_keyword", "revenue")],
     )

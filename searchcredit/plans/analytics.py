@@ -201,18 +201,20 @@ def new_keywords_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     s = s.withColumn("day", utc_day("t"))
     first = s.groupBy(*REPORT_KEYS).agg(F.min_by(F.struct("hit_id", "t"), order_key()).alias("f"))
     first = first.select(*REPORT_KEYS, F.col("f.hit_id").alias("first_hit_id"), utc_day("f.t").alias("first_day"))
-    per_day = s.groupBy(*REPORT_KEYS, F.col("day").alias("first_day")).agg(
+    per_day = s.groupBy(*[F.col(k).alias(f"_{k}") for k in REPORT_KEYS], F.col("day").alias("_day")).agg(
         F.count(F.lit(1)).alias("searches_first_day")
     )
-    j = first.join(per_day, [*REPORT_KEYS, "first_day"])
+    # A first day outside the date range is NULL; match it null-safely.
+    cond = [first[k] == per_day[f"_{k}"] for k in REPORT_KEYS] + [first["first_day"].eqNullSafe(per_day["_day"])]
+    j = first.join(per_day, cond)
     return j.select(*REPORT_KEYS, "first_day", "first_hit_id", "searches_first_day")
 
 
 def engine_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily searches and revenue per engine domain with a trailing 7-day revenue."""
     inp = load_inputs(spark, data_dir)
-    lines = facts.lines(inp).where(F.col("search_time").isNotNull()).withColumn("day", utc_day("search_time"))
-    searches = facts.searches(inp).where(F.col("t").isNotNull()).withColumn("day", utc_day("t"))
+    lines = facts.lines(inp).withColumn("day", utc_day("search_time")).where(F.col("day").isNotNull())
+    searches = facts.searches(inp).withColumn("day", utc_day("t")).where(F.col("day").isNotNull())
     s = searches.groupBy("day", "search_engine_domain").agg(F.count(F.lit(1)).alias("searches"))
     r = lines.groupBy("day", "search_engine_domain").agg(F.sum("revenue").alias("_rev"))
     d = s.join(r, ["day", "search_engine_domain"], "left").withColumn("_dn", F.unix_date("day"))
@@ -449,10 +451,8 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     within about 1.6% (lgConfigK 12). Sketches merge, so daily counts can be
     rolled up without rescanning.
     """
-    s = facts.searches(load_inputs(spark, data_dir)).where(
-        F.col("ip").isNotNull() & F.col("t").isNotNull()
-    )
-    s = s.withColumn("day", utc_day("t"))
+    s = facts.searches(load_inputs(spark, data_dir)).where(F.col("ip").isNotNull())
+    s = s.withColumn("day", utc_day("t")).where(F.col("day").isNotNull())
     g = s.groupBy("day", "search_engine_domain").agg(F.hll_sketch_agg("visitor", 12).alias("_sk"))
     return g.select("day", "search_engine_domain", F.round(F.hll_sketch_estimate("_sk")).cast("bigint").alias("visitors"))
 

@@ -110,7 +110,7 @@ def count_before(
         # Rows of the same (segment, class) in later buckets. Only the segment
         # still open at a bucket's end continues, so at most three entries per
         # bucket are non-zero.
-        seg = seg.join(offsets, ["visitor", "_b"]).withColumn("_g", F.col("_off") + F.col("_ls"))
+        seg = seg.join(offsets, ["visitor", "_b"], "left").withColumn("_g", F.col("_off") + F.col("_ls"))
         later = Window.partitionBy("visitor", "_g", "_c").orderBy("_b")
         seg = seg.withColumn(
             "_later", F.sum("_n").over(later.rowsBetween(1, Window.unboundedFollowing))
@@ -122,7 +122,9 @@ def count_before(
         )
         fix = offsets.join(carry, ["visitor", "_b"], "left")
 
-    d = d.join(fix, ["visitor", "_b"]).withColumn(out, F.col("_off") + F.col("_ls"))
+    # Every (visitor, bucket) has a row in ``fix``; a left join keeps the
+    # bucketed rows free of inferred filters, so every branch reuses one shuffle.
+    d = d.join(fix, ["visitor", "_b"], "left").withColumn(out, F.col("_off") + F.col("_ls"))
     if rank_class is not None:
         extra = F.coalesce(F.element_at(F.col("_carry"), F.col("_ls") * 4 + F.col("_c")), F.lit(0))
         d = d.withColumn(rank_out, (F.col("_lr") + extra).cast("int"))
@@ -146,5 +148,5 @@ def previous_in_order(
     last = d.groupBy("visitor", "_b").agg(F.max_by("_v", order_key()).alias("_last"))
     by_bucket = Window.partitionBy("visitor").orderBy("_b")
     handoff = last.select("visitor", "_b", F.lag("_last").over(by_bucket).alias("_pb"))
-    d = d.join(handoff, ["visitor", "_b"]).withColumn(out, F.coalesce("_p", "_pb"))
+    d = d.join(handoff, ["visitor", "_b"], "left").withColumn(out, F.coalesce("_p", "_pb"))
     return d.drop(*[c for c in d.columns if c.startswith("_")])

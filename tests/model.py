@@ -191,11 +191,28 @@ def attribution(rows, domains):
     return js, credit
 
 
-def report(rows, engines, rules):
+def first_search_attribution(rows, domains):
+    """search hit_id -> credited purchase under first-search credit."""
+    js = journeys(rows, domains)
+    by_journey = defaultdict(list)
+    for h in js.values():
+        if h["ip"] is not None:
+            by_journey[(h["ip"], h["journey_num"])].append(h)
+    key = lambda h: (h["hit_time_gmt"] is not None, h["hit_time_gmt"] or 0, h["hit_id"])
+    credit = {h["hit_id"]: None for h in js.values() if h["is_search"] is True}
+    for hs in by_journey.values():
+        purchases = [h for h in hs if h["is_purchase"]]
+        searches = sorted((h for h in hs if h["is_search"] is True), key=key)
+        if purchases and searches:
+            credit[searches[0]["hit_id"]] = purchases[0]
+    return js, credit
+
+
+def report(rows, engines, rules, first=False):
     """(domain, keyword) -> exact Decimal revenue; also the malformed credited items."""
     domains = [e["domain"] for e in engines]
     params = {e["domain"]: e["query_param"] for e in engines}
-    js, credit = attribution(rows, domains)
+    js, credit = (first_search_attribution if first else attribution)(rows, domains)
     out = defaultdict(Decimal)
     bad = []
     for sid, p in credit.items():

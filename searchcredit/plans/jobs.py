@@ -5,7 +5,7 @@ name (failing if a required column is missing), set aside malformed credited
 items with their hit ids, write the ordered report as one dated
 tab-separated file under ``output/``, and show the first 20 rows.
 
-    spark-submit -m searchcredit.plans.jobs --hits <hit_log path> \\
+    spark-submit --py-files searchcredit.zip searchcredit/plans/jobs.py --hits <hit_log path> \\
         --engines <search_engines path> --rules <suffix_rules path> \\
         --root <output root> --run-date 2026-04-01
 """

@@ -85,3 +85,21 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def quarantine_job(
+    hits: DataFrame, root: str, run_name: str, span: tuple[dt.date, dt.date] | None = None
+) -> tuple[str, str]:
+    """Split raw hits into a quarantine table (every failed check, with all the
+    hit's columns and the check name) and a clean table of hits failing
+    nothing; return both paths. Each run writes its own folders."""
+    from searchcredit.operators import quality as Q
+    from searchcredit.plans.quality import SPAN_END, SPAN_START
+
+    start, end = span or (SPAN_START, SPAN_END)
+    flags = Q.check_flags(hits, start, end)
+    base = f"{root.rstrip('/')}/{run_name}-{uuid.uuid4().hex[:12]}"
+    quarantine, clean = f"{base}/quarantine", f"{base}/clean"
+    Q.quarantine_rows(flags).write.mode("errorifexists").partitionBy("check_name").parquet(quarantine)
+    Q.clean_rows(flags).write.mode("errorifexists").parquet(clean)
+    return quarantine, clean

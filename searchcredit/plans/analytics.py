@@ -26,7 +26,7 @@ from searchcredit.operators.keywords import with_engine_and_keyword
 from searchcredit.operators.ranking import top_n
 from searchcredit.operators.ordered import order_key
 from searchcredit.operators.report import REPORT_KEYS
-from searchcredit.operators.sessions import DEFAULT_GAP_SECONDS, number_sessions
+from searchcredit.operators.sessions import DEFAULT_GAP_SECONDS, number_sessions, session_rows
 from searchcredit.plans import facts
 from searchcredit.plans.inputs import ReportInputs, load_inputs
 from searchcredit.plans.report import report_exact
@@ -412,14 +412,7 @@ def visitor_sessions(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP_
     """Sessions of each visitor split by ``gap`` seconds of inactivity."""
     inp = load_inputs(spark, data_dir)
     vh = inp.visitors().where(F.col("ip").isNotNull())
-    s = number_sessions(vh, gap)
-    return s.groupBy(F.col("visitor").alias("ip"), "session_no").agg(
-        F.min("t").alias("start_time"),
-        F.max("t").alias("end_time"),
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(F.col("is_search")).alias("searches"),
-        F.count_if(F.col("is_purchase")).alias("purchases"),
-    )
+    return session_rows(number_sessions(vh, gap))
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str, gap: int = DEFAULT_GAP_SECONDS) -> DataFrame:

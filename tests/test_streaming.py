@@ -125,3 +125,31 @@ def test_clean_landing_is_order_independent(spark, scratch_dir):
         results.append(sorted((r.hit_id, str(r.day)) for r in spark.read.parquet(table).collect()))
     # Hit 4 repeats hit 1 and loses to its smaller id; hit 3 is out of span.
     assert results[0] == results[1] == [(1, "2026-03-01"), (2, "2026-03-01"), (5, "2026-03-02")]
+
+
+def test_stream_sessions_equal_batch_sessions(spark, scratch_dir):
+    from searchcredit.operators.journeys import visitor_hits
+    from searchcredit.operators.sessions import number_sessions, session_rows
+    from searchcredit.sources.tables import scan_hits
+
+    engines, _ = lookups(spark)
+    base = 1772323200
+    rows = [
+        hit(1, FILE1, base, "10.0.0.1", "2", G),
+        hit(2, FILE1, base + 1800, "10.0.0.1", "2", None),
+        hit(3, FILE1, base + 3601, "10.0.0.1", "1", None),
+        hit(4, FILE2, base + 1000, "10.0.0.1", "2", B),
+        hit(5, FILE2, base + 9000, "10.0.0.2", "2", G),
+        hit(6, FILE2, base + 50, "", "2", G),
+    ]
+    landing, state, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "state", "ckpt"))
+    for f in (FILE2, FILE1):
+        land(spark, [r for r in rows if r[1] == f], landing)
+        A.continuous_sessions(spark, landing, engines, state, ckpt, buckets=3)
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{state}/result").drop("bucket").select(
+        "ip", "session_no", "start_time", "end_time", "hits", "searches", "purchases").collect())
+    schema = ", ".join(f"{c} {'long' if c == 'hit_id' else 'string'}" for c in COLS)
+    vh = visitor_hits(scan_hits(spark.createDataFrame(rows, schema)), ["google.com", "bing.com", "yahoo.com"])
+    batch = sorted(tuple(r) for r in session_rows(number_sessions(vh.where("ip is not null"), 1800)).collect())
+    assert streamed == batch
+    assert [r[:2] for r in batch] == [("10.0.0.1", 0), ("10.0.0.1", 1), ("10.0.0.2", 0)]

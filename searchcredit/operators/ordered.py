@@ -126,7 +126,7 @@ def count_before(
     # bucketed rows free of inferred filters, so every branch reuses one shuffle.
     d = d.join(fix, ["visitor", "_b"], "left").withColumn(out, F.col("_off") + F.col("_ls"))
     if rank_class is not None:
-        extra = F.coalesce(F.element_at(F.col("_carry"), F.col("_ls") * 4 + F.col("_c")), F.lit(0))
+        extra = F.coalesce(F.try_element_at(F.col("_carry"), F.col("_ls") * 4 + F.col("_c")), F.lit(0))
         d = d.withColumn(rank_out, (F.col("_lr") + extra).cast("int"))
     return d.drop(*[c for c in d.columns if c.startswith("_")])
 

@@ -13,7 +13,9 @@ its own window by visitor holds at most one row per bucket, and it is joined
 back on (visitor, bucket), which the bucketed hits are already partitioned by.
 
 Input columns: ``visitor`` (non-NULL string key), ``t`` (bigint, may be NULL)
-and ``hit_id`` (unique). Helper columns start with ``_`` and are dropped.
+and ``hit_id`` (unique). Helper columns start with ``_`` and are dropped; with
+``keep_bucket`` the bucket column ``_b`` stays, so a following ordered scan of
+the same width reuses the partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
@@ -51,6 +53,16 @@ def _backward() -> list[Column]:
     return [F.col("t").desc_nulls_last(), F.col("hit_id").desc()]
 
 
+def _bucketed(df: DataFrame, width: int) -> DataFrame:
+    """Add the time bucket ``_b`` unless an earlier ordered scan left it in place,
+    in which case the rows are still partitioned by it and need no new shuffle."""
+    return df if "_b" in df.columns else df.withColumn("_b", time_bucket(F.col("t"), width))
+
+
+def _drop_helpers(df: DataFrame, keep_bucket: bool) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith("_") and not (keep_bucket and c == "_b")])
+
+
 def class_code(flag: Column) -> Column:
     return (
         F.when(flag, F.lit(_CLASS_TRUE))
@@ -67,6 +79,7 @@ def count_before(
     rank_class: str | None = None,
     rank_out: str = "event_seq_no",
     width: int = DEFAULT_BUCKET_SECONDS,
+    keep_bucket: bool = False,
 ) -> DataFrame:
     """Add ``out``: number of rows with ``flag`` true strictly before each row
     in its visitor's order.
@@ -78,9 +91,7 @@ def count_before(
     class is the three-valued boolean column ``rank_class``.
     """
     local = Window.partitionBy("visitor", "_b").orderBy(*_forward())
-    d = df.withColumn("_b", time_bucket(F.col("t"), width)).withColumn(
-        "_f", F.col(flag).cast("int")
-    )
+    d = _bucketed(df, width).withColumn("_f", F.col(flag).cast("int"))
     # Flagged rows before this one inside the bucket.
     d = d.withColumn("_ls", F.sum("_f").over(local.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_f"))
 
@@ -128,11 +139,11 @@ def count_before(
     if rank_class is not None:
         extra = F.coalesce(F.try_element_at(F.col("_carry"), F.col("_ls") * 4 + F.col("_c")), F.lit(0))
         d = d.withColumn(rank_out, (F.col("_lr") + extra).cast("int"))
-    return d.drop(*[c for c in d.columns if c.startswith("_")])
+    return _drop_helpers(d, keep_bucket)
 
 
 def previous_in_order(
-    df: DataFrame, value: Column, out: str, *, width: int = DEFAULT_BUCKET_SECONDS
+    df: DataFrame, value: Column, out: str, *, width: int = DEFAULT_BUCKET_SECONDS, keep_bucket: bool = False
 ) -> DataFrame:
     """Add ``out``: ``value`` evaluated on the previous row in visitor order,
     NULL for the visitor's first row.
@@ -143,10 +154,10 @@ def previous_in_order(
     is handed to the first row of the visitor's next bucket.
     """
     local = Window.partitionBy("visitor", "_b").orderBy(*_forward())
-    d = df.withColumn("_b", time_bucket(F.col("t"), width)).withColumn("_v", value)
+    d = _bucketed(df, width).withColumn("_v", value)
     d = d.withColumn("_p", F.lag("_v").over(local))
     last = d.groupBy("visitor", "_b").agg(F.max_by("_v", order_key()).alias("_last"))
     by_bucket = Window.partitionBy("visitor").orderBy("_b")
     handoff = last.select("visitor", "_b", F.lag("_last").over(by_bucket).alias("_pb"))
     d = d.join(handoff, ["visitor", "_b"], "left").withColumn(out, F.coalesce("_p", "_pb"))
-    return d.drop(*[c for c in d.columns if c.startswith("_")])
+    return _drop_helpers(d, keep_bucket)

@@ -279,7 +279,8 @@ def basket_stats_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("items").cast("bigint").alias("items"),
         (F.col("items") / F.col("purchases")).alias("avg_items"),
         _dbl("_rev").alias("revenue"),
-        _dbl(F.col("_rev") / F.col("purchases")).alias("avg_revenue"),
+        # Divide exactly (20 decimal places) and round to double once.
+        _dbl(F.col("_rev").cast("decimal(30,12)") / F.col("purchases").cast("decimal(10,0)")).alias("avg_revenue"),
     )
 
 

@@ -19,18 +19,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchcredit.config import checkpoint_root
+from searchcredit.config import has_checkpoint_dir as has_checkpoint_folder
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "rank_no") -> DataFrame:
     """Add ``out``: 1-based position of each row in ``order`` (which must be total)."""
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        if not spark.conf.get("spark.checkpoint.dir", None):
-            return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    if not has_checkpoint_folder(df.sparkSession):
+        return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
     laid_out = (
         df.orderBy(*order)
         .withColumn("_pid", F.spark_partition_id())

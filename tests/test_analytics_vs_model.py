@@ -233,3 +233,54 @@ def test_page_rank_matches_power_iteration(spark, facts):
     for u in nodes:
         assert got[u][0] == pytest.approx(r[idx[u]], abs=1e-9)
         assert got[u][1] == int(out[idx[u]])
+
+
+def exact_report(facts):
+    out = defaultdict(Decimal)
+    for sid, p in facts["credit"].items():
+        s = facts["searches"][sid]
+        out[(s["dom"], s["kw"])] += facts["value"](p) if p is not None else Decimal(0)
+    return out
+
+
+def test_rank_and_top_keywords(spark, facts):
+    from searchcredit.plans import report as R
+
+    rep = exact_report(facts)
+    order = sorted(rep, key=lambda k: (-rep[k], k[0], k[1]))
+    expected = [(i + 1, *k, float(rep[k])) for i, k in enumerate(order)]
+    assert [tuple(r) for r in R.rank_report(spark, facts["d"]).orderBy("rank_no").collect()] == expected
+    assert [tuple(r) for r in R.top_keywords(spark, facts["d"]).orderBy("rank_no").collect()] == expected[:20]
+    per = defaultdict(list)
+    for k in sorted(rep, key=lambda k: (-rep[k], k[1])):
+        per[k[0]].append(k)
+    want = {(dom, i + 1): (k[1], float(rep[k])) for dom, ks in per.items() for i, k in enumerate(ks[:5])}
+    got = {(r[0], r[1]): (r[2], r[3]) for r in A.top_keywords_per_engine(spark, facts["d"]).collect()}
+    assert got == want
+
+
+def test_rank_without_checkpoint_folder_matches(spark, facts, monkeypatch):
+    from searchcredit.operators import ranking
+    from searchcredit.plans import report as R
+
+    with_ckpt = [tuple(r) for r in R.rank_report(spark, facts["d"]).orderBy("rank_no").collect()]
+    monkeypatch.setattr(ranking, "has_checkpoint_folder", lambda s: False)
+    without = [tuple(r) for r in R.rank_report(spark, facts["d"]).orderBy("rank_no").collect()]
+    assert with_ckpt == without
+
+
+def test_engine_daily_trend(spark, facts):
+    searches, revenue = Counter(), defaultdict(Decimal)
+    for sid, p in facts["credit"].items():
+        s = facts["searches"][sid]
+        day = day_of(s["hit_time_gmt"])
+        if day is None:
+            continue
+        searches[(day, s["dom"])] += 1
+        revenue[(day, s["dom"])] += facts["value"](p) if p is not None else Decimal(0)
+    want = {}
+    for (day, dom), n in searches.items():
+        week = sum((v for (d2, o), v in revenue.items() if o == dom and 0 <= (day - d2).days <= 6), Decimal(0))
+        want[(day, dom)] = (n, float(revenue[(day, dom)]), float(week))
+    got = {(r[0], r[1]): tuple(r[2:]) for r in A.engine_daily_trend(spark, facts["d"]).collect()}
+    assert got == want

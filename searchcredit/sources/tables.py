@@ -42,19 +42,21 @@ def require_columns(df: DataFrame, columns: list[str] = REQUIRED_COLUMNS) -> Non
         raise ValueError(f"hit data lacks required column(s): {', '.join(missing)}")
 
 
-def read_hit_tsv(spark: SparkSession, path: str) -> DataFrame:
+def read_hit_tsv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """Read headered tab-separated hit exports by column name.
 
     Quoted fields and CRLF line ends are handled; every column is text. Each
     row gets ``hit_id`` in file order (monotonic per file split) and
     ``source_file`` from the file's path, as the landed table has them.
+    Files are split across tasks; pass ``multi_line`` only when quoted
+    fields may hold line breaks, which makes every file a single task.
     """
     raw = (
         spark.read.option("sep", "\t")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )

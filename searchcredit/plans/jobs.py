@@ -75,9 +75,13 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--root", required=True, help="output root; the report goes to <root>/output/")
     ap.add_argument("--run-date", default=None, help="yyyy-MM-dd (default: today, UTC)")
     ap.add_argument("--report-name", default=DEFAULT_REPORT_NAME)
+    ap.add_argument("--multi-line", action="store_true", help="TSV fields may hold quoted line breaks")
     a = ap.parse_args(argv)
     spark = SparkSession.builder.appName("search-revenue-report").getOrCreate()
-    hits = read_hit_tsv(spark, a.hits) if a.hits.lower().endswith((".tsv", ".tab")) else spark.read.parquet(a.hits)
+    if a.hits.lower().endswith((".tsv", ".tab")):
+        hits = read_hit_tsv(spark, a.hits, multi_line=a.multi_line)
+    else:
+        hits = spark.read.parquet(a.hits)
     inp = ReportInputs(hits=hits, engines=spark.read.parquet(a.engines), rules=spark.read.parquet(a.rules))
     run_date = dt.date.fromisoformat(a.run_date) if a.run_date else dt.datetime.now(dt.timezone.utc).date()
     print(search_revenue_job(inp, a.root, run_date, a.report_name))

@@ -1,5 +1,5 @@
-"""Session-level helpers shared by the jobs: lookup-table broadcasts and the
-shared work folder for checkpoints and written intermediate tables."""
+"""Session-level helpers shared by the jobs: bounded collection of lookup
+tables and the shared work folder for checkpoints and written tables."""
 
 from __future__ import annotations
 
@@ -8,22 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest lookup table (rows) that is ever broadcast. Registry and suffix rule
-# tables are a few thousand rows at most; beyond this bound the join falls back
-# to a shuffle join chosen by Spark.
-MAX_BROADCAST_LOOKUP_ROWS = 200_000
-
-
-def lookup(df: DataFrame, max_rows: int = MAX_BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Mark a lookup table for broadcast after checking that it is small.
-
-    The count runs over the lookup table only (a tiny job). A table above the
-    bound is returned unhinted so Spark plans a shuffle join instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
     """Collect a lookup table that must stay small, failing clearly otherwise."""
     rows = df.limit(max_rows + 1).collect()

@@ -6,7 +6,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 def collect_small(df: DataFrame, max_rows: int = 10_000) -> list:
     """Collect a lookup table that must stay small, failing clearly otherwise."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from searchcredit.functions.events import is_purchase, is_search
 from searchcredit.functions.text import blank_to_null
-from searchcredit.operators.ordered import DEFAULT_BUCKET_SECONDS, count_before
+from searchcredit.operators.ordered import DEFAULT_BUCKET_SECONDS, count_before, next_in_order
 
 
 def flag_purchases(hits: DataFrame) -> DataFrame:
@@ -99,3 +99,52 @@ def search_touches(journeys: DataFrame) -> DataFrame:
 def purchase_hits(journeys: DataFrame) -> DataFrame:
     """Every purchase of the journeys table."""
     return journeys.where(F.col("is_purchase")).select("hit_id", "ip", "journey_num", "product_list")
+
+
+def touch_journeys(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Searches and purchases only, each with its journeys-table journey_num
+    (-1 for a superseded search) and the purchase credited to it.
+
+    Among a visitor's searches and purchases in order, a search is superseded
+    exactly when the next such row is a search; a search that is not
+    superseded is credited with itself when it is a purchase, else with the
+    next row when that is a purchase. Purchases are never superseded. This
+    needs a prefix count and one "next row" scan over these rows alone.
+    Columns: hit_id, ip, journey_num, is_search, is_purchase, referrer,
+    product_list, purchase_hit_id, credited_product_list.
+    """
+    is_s = F.coalesce(F.col("is_search"), F.lit(False))
+    rows = vhits.where(is_s | F.col("is_purchase")).select(
+        "visitor", "ip", "t", "hit_id", "is_search", "is_purchase",
+        blank_to_null("referrer").alias("referrer"), blank_to_null("product_list").alias("product_list"),
+    )
+    numbered = count_before(rows, "is_purchase", "journey_num", width=width, keep_bucket=True)
+    nxt = F.struct(
+        F.col("hit_id").alias("hit_id"),
+        is_s.alias("is_search"),
+        F.col("is_purchase").alias("is_purchase"),
+        F.col("product_list").alias("product_list"),
+    )
+    d = next_in_order(numbered, nxt, "next_touch", width=width)
+    superseded = is_s & ~F.col("is_purchase") & F.coalesce(F.col("next_touch.is_search"), F.lit(False))
+    next_buys = F.coalesce(F.col("next_touch.is_purchase") & ~F.col("next_touch.is_search"), F.lit(False))
+    creditable = is_s & ~superseded & F.col("ip").isNotNull()
+    purchase_id = (
+        F.when(creditable & F.col("is_purchase"), F.col("hit_id"))
+        .when(creditable & next_buys, F.col("next_touch.hit_id"))
+    )
+    credited_list = (
+        F.when(creditable & F.col("is_purchase"), F.col("product_list"))
+        .when(creditable & next_buys, F.col("next_touch.product_list"))
+    )
+    return d.select(
+        "hit_id",
+        "ip",
+        F.when(superseded, F.lit(-1).cast("bigint")).otherwise(F.col("journey_num")).alias("journey_num"),
+        "is_search",
+        "is_purchase",
+        "referrer",
+        "product_list",
+        purchase_id.alias("purchase_hit_id"),
+        credited_list.alias("credited_product_list"),
+    )

@@ -161,3 +161,20 @@ def previous_in_order(
     handoff = last.select("visitor", "_b", F.lag("_last").over(by_bucket).alias("_pb"))
     d = d.join(handoff, ["visitor", "_b"], "left").withColumn(out, F.coalesce("_p", "_pb"))
     return _drop_helpers(d, keep_bucket)
+
+
+def next_in_order(
+    df: DataFrame, value: Column, out: str, *, width: int = DEFAULT_BUCKET_SECONDS, keep_bucket: bool = False
+) -> DataFrame:
+    """Add ``out``: ``value`` evaluated on the next row in visitor order, NULL
+    for the visitor's last row. The mirror of ``previous_in_order``: the first
+    row of every bucket is handed to the last row of the visitor's previous
+    bucket."""
+    local = Window.partitionBy("visitor", "_b").orderBy(*_forward())
+    d = _bucketed(df, width).withColumn("_v", value)
+    d = d.withColumn("_n", F.lead("_v").over(local))
+    first = d.groupBy("visitor", "_b").agg(F.min_by("_v", order_key()).alias("_first"))
+    by_bucket = Window.partitionBy("visitor").orderBy("_b")
+    handoff = first.select("visitor", "_b", F.lead("_first").over(by_bucket).alias("_nb"))
+    d = d.join(handoff, ["visitor", "_b"], "left").withColumn(out, F.coalesce("_n", "_nb"))
+    return _drop_helpers(d, keep_bucket)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from searchcredit.functions.text import blank_to_null
 from searchcredit.operators import journeys as J
-from searchcredit.operators.attribution import attribute_last_search as _attribute
 from searchcredit.operators.attribution import credit_pairs
 from searchcredit.operators.domains import with_query_param, with_registrable_domain
 from searchcredit.operators.keywords import with_engine_and_keyword
@@ -87,27 +86,30 @@ def build_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _journeys(load_inputs(spark, data_dir))
 
 
+def _touches(inp: ReportInputs) -> DataFrame:
+    return J.touch_journeys(inp.visitors("referrer", "product_list"))
+
+
 def search_touches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search of the journeys table, superseded ones included."""
-    return J.search_touches(_journeys(load_inputs(spark, data_dir)))
+    return J.search_touches(_touches(load_inputs(spark, data_dir)))
 
 
 def purchase_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase of the journeys table."""
-    return J.purchase_hits(_journeys(load_inputs(spark, data_dir)))
+    return J.purchase_hits(_touches(load_inputs(spark, data_dir)))
 
 
 # ----------------------------------------------------------------- attribution
 
 
-def _pairs(inp: ReportInputs) -> DataFrame:
-    return credit_pairs(inp.visitors("referrer", "product_list"))
-
-
 def attribute_last_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each search touch with the purchase credited to it (or NULLs)."""
-    inp = load_inputs(spark, data_dir)
-    return _attribute(J.search_touches(_journeys(inp)), _pairs(inp))
+    t = _touches(load_inputs(spark, data_dir)).where(F.col("is_search"))
+    return t.select(
+        "hit_id", "ip", "journey_num", "referrer", "purchase_hit_id",
+        F.col("credited_product_list").alias("product_list"),
+    )
 
 
 def _attributed(inp: ReportInputs) -> DataFrame:

@@ -95,3 +95,20 @@ def test_busy_visitor_of_shared_tables_is_split_across_buckets(spark, data_root)
     vh = J.visitor_hits(scan_hits(to_df(spark, rows)), DOMAINS)
     got = {r.hit_id: r.journey_num for r in J.number_journeys(vh, width=5).collect()}
     assert got == {h: v["journey_num"] for h, v in expected.items()}
+
+
+@pytest.mark.parametrize("width", [1, 600, 10**12])
+def test_touch_only_credit_equals_join_form(spark, width):
+    """The touch-only journeys and credit agree with the journeys table joined
+    to the previous-touch credit pairs, for any bucket width."""
+    from searchcredit.operators.attribution import attribute_last_search
+
+    rows = synthetic_hits(seed=5)
+    vh = J.visitor_hits(scan_hits(to_df(spark, rows)), DOMAINS, "referrer", "product_list")
+    touch = J.touch_journeys(vh, width=width)
+    fast = {tuple(r) for r in touch.where("is_search").select(
+        "hit_id", "ip", "journey_num", "referrer", "purchase_hit_id", "credited_product_list").collect()}
+    joined = attribute_last_search(J.search_touches(J.build_journeys(vh, width=width)), credit_pairs(vh, width=width))
+    assert fast == {tuple(r) for r in joined.collect()}
+    _, credit = model.attribution(rows, DOMAINS)
+    assert {r[0]: r[4] for r in fast} == {s: (p["hit_id"] if p else None) for s, p in credit.items()}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from searchcredit.functions.events import is_purchase, is_search
 from searchcredit.functions.text import blank_to_null
-from searchcredit.operators.ordered import DEFAULT_BUCKET_SECONDS, count_before, next_in_order
+from searchcredit.operators.ordered import DEFAULT_BUCKET_SECONDS, class_code, count_before, next_in_order
 
 
 def flag_purchases(hits: DataFrame) -> DataFrame:
@@ -63,23 +63,48 @@ def rank_in_journey(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) ->
     )
 
 
+def last_of_class(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add journey_num and ``last_of_class``: whether no later hit of the same
+    search class falls in the same journey (the hit ranks first, newest first).
+
+    The next hit of the same class comes from an ordered scan keyed by
+    (visitor, class); the hit is last when there is none or it belongs to a
+    later journey. This avoids ranking every hit.
+    """
+    numbered = count_before(vhits, "is_purchase", "journey_num", width=width)
+    keyed = numbered.withColumn("visitor_key", F.col("visitor")).withColumn(
+        "visitor", F.struct(F.col("visitor").alias("v"), class_code(F.col("is_search")).alias("c"))
+    )
+    nxt = next_in_order(keyed, F.struct(F.col("journey_num").alias("j")), "next_same_class", width=width)
+    last = F.col("next_same_class").isNull() | (F.col("next_same_class.j") != F.col("journey_num"))
+    return (
+        nxt.withColumn("last_of_class", last)
+        .withColumn("visitor", F.col("visitor_key"))
+        .drop("visitor_key", "next_same_class")
+    )
+
+
 def mark_superseded(ranked: DataFrame) -> DataFrame:
-    """Every search but the last of its journey gets journey_num -1."""
-    superseded = F.coalesce(F.col("is_search"), F.lit(False)) & (F.col("event_seq_no") != 1)
+    """Every search but the last of its journey gets journey_num -1.
+
+    ``ranked`` carries ``last_of_class`` (or ``event_seq_no``)."""
+    first = F.col("last_of_class") if "last_of_class" in ranked.columns else F.col("event_seq_no") == 1
+    superseded = F.coalesce(F.col("is_search"), F.lit(False)) & ~first
     return ranked.withColumn(
         "journey_num", F.when(superseded, F.lit(-1).cast("bigint")).otherwise(F.col("journey_num"))
     )
 
 
-def endpoint_flag() -> F.Column:
+def endpoint_flag(first: F.Column | None = None) -> F.Column:
     """Kept hits: all searches, and the last hit of every other class per journey."""
-    return F.coalesce(F.col("is_search"), F.lit(False)) | (F.col("event_seq_no") == 1)
+    first = F.col("last_of_class") if first is None else first
+    return F.coalesce(F.col("is_search"), F.lit(False)) | first
 
 
 def build_journeys(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The journeys table: kept hits with ip, journey_num (-1 if superseded),
     both flags, referrer and product_list ('' as NULL)."""
-    ranked = mark_superseded(rank_in_journey(vhits, width=width))
+    ranked = mark_superseded(last_of_class(vhits, width=width))
     return ranked.where(endpoint_flag()).select(
         "hit_id",
         "ip",

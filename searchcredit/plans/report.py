@@ -68,13 +68,13 @@ def rank_in_journey(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_superseded(spark: SparkSession, data_dir: str) -> DataFrame:
     """hit_id, journey_num with -1 for every search but the journey's last."""
     inp = load_inputs(spark, data_dir)
-    return J.mark_superseded(J.rank_in_journey(inp.visitors())).select("hit_id", "journey_num")
+    return J.mark_superseded(J.last_of_class(inp.visitors())).select("hit_id", "journey_num")
 
 
 def journey_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """hit_id, keep: whether the hit survives into the journeys table."""
     inp = load_inputs(spark, data_dir)
-    return J.rank_in_journey(inp.visitors()).select("hit_id", J.endpoint_flag().alias("keep"))
+    return J.last_of_class(inp.visitors()).select("hit_id", J.endpoint_flag().alias("keep"))
 
 
 def _journeys(inp: ReportInputs) -> DataFrame:

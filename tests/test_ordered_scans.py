@@ -112,3 +112,12 @@ def test_touch_only_credit_equals_join_form(spark, width):
     assert fast == {tuple(r) for r in joined.collect()}
     _, credit = model.attribution(rows, DOMAINS)
     assert {r[0]: r[4] for r in fast} == {s: (p["hit_id"] if p else None) for s, p in credit.items()}
+
+
+@pytest.mark.parametrize("width", [1, 600, 10**12])
+def test_last_of_class_equals_rank_one(spark, width):
+    rows = synthetic_hits(seed=9)
+    vh = J.visitor_hits(scan_hits(to_df(spark, rows)), DOMAINS)
+    ranked = {r.hit_id: (r.journey_num, r.event_seq_no == 1) for r in J.rank_in_journey(vh, width=width).collect()}
+    last = {r.hit_id: (r.journey_num, r.last_of_class) for r in J.last_of_class(vh, width=width).collect()}
+    assert last == ranked

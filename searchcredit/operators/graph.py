@@ -4,8 +4,8 @@ Edges come from consecutive hits of each visitor (a bucketed ordered scan),
 weighted by how often the transition happens. Ranking is a power iteration
 over DataFrames: every step joins the current scores to the out-edges,
 sums contributions per target page and adds the teleport and dangling mass.
-Scores live in a table with one row per page, written (reliable checkpoint)
-after every step so no step's plan grows with the number of steps.
+Scores live in a table with one row per page, cached between steps and
+written (reliable checkpoint) every few steps so plans stay shallow.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from searchcredit.operators.ordered import DEFAULT_BUCKET_SECONDS, previous_in_o
 DAMPING = 0.85
 TOLERANCE = 1e-10
 MAX_ITERATIONS = 200
+CHECKPOINT_EVERY = 10
 
 
 def transitions(vhits: DataFrame, *, width: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -63,6 +64,7 @@ def page_rank(
     links = materialize(links)
     scores = materialize(pages.select("page", F.lit(1.0 / n).alias("score"), "out_weight"))
     dangling = scores.where(F.col("out_weight") == 0).select(F.sum("score")).first()[0] or 0.0
+    step, cached = 0, None
     for _ in range(max_iterations):
         flow = (
             scores.select(F.col("page").alias("src"), "score")
@@ -74,9 +76,13 @@ def page_rank(
         new = pages.join(flow, "page", "left").select(
             "page", (base + damping * F.coalesce("inflow", F.lit(0.0))).alias("score"), "out_weight"
         )
-        # The score table has one row per page; writing it every step keeps
-        # each step's plan a single join deep.
-        new = materialize(new)
+        # Each step reads the previous scores once, so caching keeps a step
+        # cheap; a reliable checkpoint every few steps cuts the lineage.
+        step += 1
+        if step % CHECKPOINT_EVERY == 0:
+            new = materialize(new)
+        else:
+            new = new.cache()
         change, dangling = (
             new.join(scores.select("page", F.col("score").alias("old")), "page")
             .select(
@@ -85,6 +91,9 @@ def page_rank(
             )
             .first()
         )
+        if cached is not None:
+            cached.unpersist()
+        cached = new if step % CHECKPOINT_EVERY else None
         scores, dangling = new, dangling or 0.0
         if change is not None and change < tolerance:
             break

@@ -12,7 +12,8 @@ later buckets is carried by a small table with one row per (visitor, bucket);
 its own window by visitor holds at most one row per bucket, and it is joined
 back on (visitor, bucket), which the bucketed hits are already partitioned by.
 
-Input columns: ``visitor`` (non-NULL string key), ``t`` (bigint, may be NULL)
+Input columns: ``visitor`` (non-NULL key: a string, or a struct when the
+sequence is scoped, for example by file or journey), ``t`` (bigint, may be NULL)
 and ``hit_id`` (unique). Helper columns start with ``_`` and are dropped; with
 ``keep_bucket`` the bucket column ``_b`` stays, so a following ordered scan of
 the same width reuses the partitioning instead of shuffling again.

@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ SHINGLE_WORDS = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
 
-#: Frequencies are kept for this many cells of hashes (one byte each), however large the corpus.
-CELL_BITS = 24
+#: Frequencies are kept for 2 ** CELL_BITS cells of hashes (half a byte each), however large the corpus.
+CELL_BITS = 25
+KEY_BYTES = 6
 #: The hash range is counted in this many parts.
 RANGE_BITS = 11
 _COUNT_AT_ONCE = 4_000_000
@@ -62,7 +64,7 @@ def shingle_sets(block: Block) -> Iterator[np.ndarray]:
 
 
 def shingle_levels(docs: DataFrame) -> np.ndarray:
-    """The frequency of shingles over all documents, as a power of two, by hash cell.
+    """The frequency of shingles over all documents, as a power of four, by hash cell (two to a byte).
 
     0: every shingle of the cell occurs in one document. The table has a fixed
     size; cells that several shingles share hold the most frequent one's level,
@@ -107,10 +109,10 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
         tokens, counts = tokens[order], counts[order]
         first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
         total = np.add.reduceat(counts, first)
-        level = np.minimum(np.floor(np.log2(total)), 63).astype(np.uint8)
+        level = np.minimum((np.floor(np.log2(total)) + 1) // 2, 15).astype(np.uint8)
         levels = np.zeros(1 << (CELL_BITS - RANGE_BITS), np.uint8)
         np.maximum.at(levels, tokens[first] >> np.uint32(32 - CELL_BITS + RANGE_BITS), level)
-        return pa.table({"part": pa.array([table.column("part")[0].as_py()], pa.int32()), "levels": pa.array([levels.tobytes()], pa.binary())})
+        return pa.table({"part": pa.array([table.column("part")[0].as_py()], pa.int32()), "levels": pa.array([(levels[::2] | levels[1::2] << 4).tobytes()], pa.binary())})
 
     parts = (
         docs.select("text")
@@ -118,8 +120,8 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
         .groupBy("part")
         .applyInArrow(merge, "part int, levels binary")
     )
-    levels = np.zeros((1 << RANGE_BITS, 1 << (CELL_BITS - RANGE_BITS)), np.uint8)
-    for row in parts.collect():  # 2 ** CELL_BITS bytes at most
+    levels = np.zeros((1 << RANGE_BITS, 1 << (CELL_BITS - RANGE_BITS - 1)), np.uint8)
+    for row in parts.toLocalIterator():  # 2 ** (CELL_BITS - 1) bytes in all
         levels[row.part] = np.frombuffer(row.levels, np.uint8)
     return levels.reshape(-1)
 
@@ -129,38 +131,54 @@ def _prefix(n: int | np.ndarray) -> int | np.ndarray:
     return n - (PERCENT * n + 99) // 100 + 1
 
 
-def profiles(docs: DataFrame) -> DataFrame:
+def _ordered(found: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Shingles as sorted keys: the frequency level in the top bits, then the hash."""
+    cell = found >> np.uint64(64 - CELL_BITS)
+    level = (levels[cell >> np.uint64(1)] >> ((cell & np.uint64(1)) * np.uint64(4)).astype(np.uint8)) & 15
+    return np.sort((level.astype(np.uint64) << np.uint64(60)) | (found >> np.uint64(4)))
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """The first KEY_BYTES of each key; two shingles of a pair of sets are confused about once in 10 million pairs."""
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - KEY_BYTES :].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    part = np.frombuffer(data, np.uint8).reshape(-1, KEY_BYTES)
+    keys = np.zeros((len(part), 8), np.uint8)
+    keys[:, 8 - KEY_BYTES :] = part
+    return keys.view("<u8").reshape(-1)
+
+
+def profiles(docs: DataFrame, levels: Broadcast) -> DataFrame:
     """(doc_id, n, node, shingles): node stands for the set; shingles, in join order, are
     null where the prefix has no shingle that another document could share."""
-    levels = docs.sparkSession.sparkContext.broadcast(shingle_levels(docs))
-
     def compute(texts: pa.Array) -> list[pa.Array]:
         sizes, nodes, kept = [], [], []
         for block in byte_blocks(texts):
             for found in shingle_sets(block):
-                level = levels.value[found >> np.uint64(64 - CELL_BITS)]
-                ordered = np.sort((level.astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6)))
+                ordered = _ordered(found, levels.value)
                 n = len(ordered)
                 sizes.append(n)
-                shared = n > 0 and ordered[_prefix(n) - 1] >> np.uint64(58) > 0
-                data = ordered.tobytes()
-                nodes.append(int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True) if shared else None)
-                kept.append(data if shared else None)
+                shared = n > 0 and ordered[_prefix(n) - 1] >> np.uint64(60) > 0
+                digest = hashlib.blake2b(ordered.tobytes(), digest_size=8).digest() if shared else b""
+                nodes.append(int.from_bytes(digest, "little", signed=True) if shared else None)
+                kept.append(_packed(ordered) if shared else None)
         return [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kept, pa.binary())]
 
     return add_columns(docs, compute, "n long, node long, shingles binary", keep=["doc_id"])
 
 
 def _bucket_rows(groups: DataFrame) -> DataFrame:
-    """One row for each shingle of a group's prefix that other documents may have."""
+    """One row for each shingle of a group's prefix that other groups have too, with the
+    bucket's hub: the member with the fewest shingles of its own (an original has fewer
+    than its edited copies)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                tokens = np.frombuffer(data, np.uint64)
-                n = len(tokens)
-                tokens = tokens[: _prefix(n)]
-                unique = int(np.searchsorted(tokens, np.uint64(1 << 58)))
+            for group, n, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                tokens = _unpacked(data)
+                unique = int(np.searchsorted(tokens, np.uint64(1 << 60)))
                 m = len(tokens) - unique
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -173,7 +191,10 @@ def _bucket_rows(groups: DataFrame) -> DataFrame:
                     names=["token", "grp", "n", "pos", "alone"],
                 )
 
-    return groups.select("grp", "shingles").mapInArrow(run, "token long, grp long, n long, pos long, alone long")
+    rows = groups.select("grp", "n", "first").mapInArrow(run, "token long, grp long, n long, pos long, alone long")
+    rows = written(rows, "shingle-rows")
+    hubs = rows.groupBy("token").agg(F.min_by("grp", "alone").alias("hub"), F.min("alone").alias("hub_alone"), F.count("*").alias("size"))
+    return rows.join(hubs.where("size > 1").drop("size"), "token")
 
 
 def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -184,7 +205,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             left, right = batch.column(2), batch.column(3)
             good = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
-                x, y = np.frombuffer(left[i].as_buffer(), np.uint64), np.frombuffer(right[i].as_buffer(), np.uint64)
+                x, y = _unpacked(left[i].as_buffer()), _unpacked(right[i].as_buffer())
                 if len(x) > len(y):
                     x, y = y, x
                 both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
@@ -196,14 +217,10 @@ def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def _hub_pairs(buckets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each group with its best hub: of its buckets' members, the one with the fewest
-    shingles of its own (an original has fewer than its edited copies). Each further
-    member of a group with the group's first."""
-    hubs = buckets.groupBy("token").agg(F.min(F.struct("alone", "grp")).alias("hub"), F.count("*").alias("size"))
-    best = buckets.join(hubs.where("size > 1"), "token").groupBy("grp").agg(F.min("hub").alias("hub"))
-    between = best.select(F.col("grp").alias("a"), F.col("hub.grp").alias("b"))
-    return between.unionAll(nodes.select(F.col("node").alias("a"), F.col("grp").alias("b"))).where("a != b")
+def _hub_pairs(buckets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each group with the best hub of its buckets, and each further member of a group with the group's first."""
+    best = buckets.groupBy("grp").agg(F.min_by("hub", "hub_alone").alias("b")).withColumnRenamed("grp", "a")
+    return best.unionAll(members.select(F.col("node").alias("a"), F.col("grp").alias("b"))).where("a != b")
 
 
 def _open_pairs(buckets: DataFrame, members: DataFrame) -> DataFrame:
@@ -213,13 +230,13 @@ def _open_pairs(buckets: DataFrame, members: DataFrame) -> DataFrame:
     groups = groups.select("grp", F.when(F.col("low") == F.col("high"), F.col("low")).alias("home"))
     placed = buckets.join(groups, "grp")
     main = placed.groupBy("token").agg(
-        F.min(F.struct("alone", "grp", "home"))["home"].alias("main"),
+        F.max(F.when(F.col("grp") == F.col("hub"), F.col("home"))).alias("main"),
         F.min("home").alias("low"),
         F.max("home").alias("high"),
         F.count("*").alias("size"),
         F.count("home").alias("settled"),
     )
-    mixed = main.where("size > 1 and (settled < size or low != high)").select("token", "main")
+    mixed = main.where("settled < size or low != high").select("token", "main")
     placed = placed.join(mixed, "token").withColumn("outside", ~F.coalesce(F.col("home") == F.col("main"), F.lit(False)))
     x = placed.where("outside").select("token", *[F.col(c).alias(f"{c}1") for c in ("grp", "n", "pos", "home")])
     y = placed.select("token", "outside", *[F.col(c).alias(f"{c}2") for c in ("grp", "n", "pos", "home")])
@@ -250,23 +267,24 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     unless nothing else is reachable.
     """
     spark = docs.sparkSession
-    all_docs = written(profiles(docs), "shingle-profiles")
+    levels = spark.sparkContext.broadcast(shingle_levels(docs))
+    all_docs = written(profiles(docs, levels), "shingle-profiles")
+    levels.destroy()
     joined = all_docs.where("node is not null")
     nodes = joined.groupBy("node").agg(F.first("shingles").alias("shingles"))
-    size = F.length("shingles") / 8
-    prefix = F.substring("shingles", 1, (8 * (size - F.ceil(size * PERCENT / 100) + 1)).cast("int"))
-    nodes = nodes.withColumn("prefix", F.xxhash64(F.length("shingles"), prefix))
-    nodes = written(nodes, "shingle-nodes")
-    groups = nodes.groupBy("prefix").agg(F.min("node").alias("grp"))
-    members = written(nodes.select("node", "prefix").join(groups, "prefix").select("node", "grp"), "shingle-groups")
-    leaders = nodes.join(members.where("node = grp"), "node").select("grp", "shingles")
-    buckets = written(_bucket_rows(leaders), "shingle-buckets")
+    size = F.length("shingles") / KEY_BYTES
+    first = F.substring("shingles", 1, (KEY_BYTES * (size - F.ceil(size * PERCENT / 100) + 1)).cast("int"))
+    nodes = written(nodes.withColumns({"n": size.cast("long"), "first": first}), "shingle-nodes")
+    keyed = nodes.select("node", "n", "first", F.xxhash64("n", "first").alias("prefix"))
+    groups = written(keyed.groupBy("prefix").agg(F.min("node").alias("grp"), F.first("n").alias("n"), F.first("first").alias("first")), "shingle-groups")
+    members = written(keyed.select("node", "prefix").join(groups.select("prefix", "grp"), "prefix").select("node", "grp"), "shingle-members")
+    buckets = written(_bucket_rows(groups), "shingle-buckets")
 
     links = written(_verified(_hub_pairs(buckets, members), nodes), "similar-pairs")
     components = connected_components(links)
     located = written(
         members.join(components, "node", "left").select("node", "grp", F.coalesce("component", "node").alias("component")),
-        "shingle-members",
+        "shingle-places",
     )
     more = _verified(_open_pairs(buckets, located), nodes)
     components = connected_components(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchcredit.llm.tables import written
+from searchcredit.llm.tables import broadcast_if_small, written
 
 #: Relative weights of the sources in name order (null last), repeating.
 WEIGHTS = (5, 2, 1)
@@ -83,7 +83,7 @@ def source_cuts(sized: DataFrame, **mix) -> DataFrame:
         F.col("__key").alias("cut_key"),
         F.floor((F.col("open") - F.col("end") + F.col("words")) / F.col("rows")).alias("cut_words"),
     )
-    return targets.join(cut, targets.source.eqNullSafe(cut["of"]), "left").drop("of", "rest")
+    return written(targets.join(cut, targets.source.eqNullSafe(cut["of"]), "left").drop("of", "rest"), "mix-cuts")
 
 
 def _taken(rows: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -92,7 +92,7 @@ def _taken(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     part, cut_part = (F.shiftrightunsigned(c, 64 - RANGE_BITS) for c in ("__key", "__cut_key"))
     before = (part < cut_part) | ((part == cut_part) & (F.col("__key") < F.col("__cut_key")))
     extra = F.when(before, F.col("__size")).when(F.col("__key") == F.col("__cut_key"), F.col("__cut_words")).otherwise(0)
-    joined = rows.join(cuts, rows.source.eqNullSafe(cuts["__source"]))
+    joined = rows.join(broadcast_if_small(cuts), rows.source.eqNullSafe(cuts["__source"]))
     return joined.withColumn("__taken", (F.col("__epochs") * F.col("__size") + extra).cast("long"))
 
 

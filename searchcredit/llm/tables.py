@@ -23,3 +23,9 @@ def hashed_sample(df: DataFrame, rows: int, key: Column) -> DataFrame:
     """About ``rows`` rows (all, if there are fewer), chosen by the hash of their key."""
     share = rows / max(1, df.count())
     return df if share >= 1 else df.where(F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1_000_000)) < int(share * 1_000_000))
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
+    """Ask for a broadcast join of a written table if it has few rows; a larger one is
+    left to the optimizer, which shuffles both sides and splits hot keys."""
+    return F.broadcast(df) if df.count() <= most_rows else df

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Documents that the rules are timed on.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
 
@@ -98,7 +98,8 @@ def default_rules() -> list[Rule]:
 
 def order_rules(docs: DataFrame, rules: list[Rule], *, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
     """The rules by documents rejected per second on the first ``sample_rows`` documents at hand."""
-    sample = docs.limit(sample_rows).cache()
+    first = docs.sparkSession.createDataFrame(docs.take(sample_rows), docs.schema)  # reads a few files only
+    sample = with_statistics(first).where("not base_failed").cache()
     sample.count()
     worth = {}
     for rule in rules:
@@ -117,7 +118,7 @@ def apply_rules(docs: DataFrame, rules: list[Rule] | None = None, *, sample_rows
     the base. Repeated rows are each judged. Input columns with the new names are replaced.
     """
     counted = with_statistics(docs)
-    rules = order_rules(counted.where("not base_failed"), rules or default_rules(), sample_rows=sample_rows)
+    rules = order_rules(docs, rules or default_rules(), sample_rows=sample_rows)
     verdict = F.when(F.col("base_failed"), "base")
     for rule in rules:  # later conditions are not evaluated once one holds
         verdict = verdict.when(rule.fails, rule.name)

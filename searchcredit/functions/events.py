@@ -37,7 +37,7 @@ def has_event_code(event_list: str | Column, code: str) -> Column:
 def event_list_readable(event_list: str | Column) -> Column:
     """NULL/'' or a comma-separated list of ASCII digit strings."""
     c = col_of(event_list)
-    return c.isNull() | (c == "") | c.rlike(r"^[0-9]+(,[0-9]+)*$")
+    return c.isNull() | (c == "") | c.rlike(r"^[0-9]+(,[0-9]+)*\z")
 
 
 def search_pattern(domains: list[str]) -> str:

@@ -14,6 +14,8 @@ so no row is shuffled.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +32,16 @@ DEFAULT_QUERY_PARAM = "q"
 _IPV4 = r"^((25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])$"
 
 
-_LOOKUPS: dict = {}
+_LOOKUPS: weakref.WeakKeyDictionary[DataFrame, dict] = weakref.WeakKeyDictionary()
 
 
 def _memo(kind: str, source: DataFrame, build):
-    """Build a lookup from a small source table once per session and plan."""
-    key = (kind, id(source.sparkSession), source.semanticHash())
-    if key not in _LOOKUPS:
-        _LOOKUPS[key] = build()
-    return _LOOKUPS[key]
+    """Build a lookup once per DataFrame object of its small source table, so that a
+    table that is read again is looked up anew."""
+    built = _LOOKUPS.setdefault(source, {})
+    if kind not in built:
+        built[kind] = build()
+    return built[kind]
 
 
 def rule_lookup(rules: DataFrame) -> tuple[DataFrame, int]:

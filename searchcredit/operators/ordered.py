@@ -27,16 +27,19 @@ from pyspark.sql import functions as F
 # Default width of a time bucket in seconds.
 DEFAULT_BUCKET_SECONDS = 600
 
-# Bucket of hits whose time is unreadable; it sorts before every real bucket,
-# as NULL times come first in visitor order.
+# First bucket of hits whose time is unreadable. They are bucketed by hit_id, the
+# order that they are in; all these buckets sort before every real one, as NULL
+# times come first in visitor order.
 NULL_TIME_BUCKET = -(2**63)
+NULL_TIME_IDS = 1_000_000
 
 # Class codes for the three-valued search flag.
 _CLASS_FALSE, _CLASS_TRUE, _CLASS_NULL = 0, 1, 2
 
 
-def time_bucket(t: Column, width: int) -> Column:
-    return F.when(t.isNull(), F.lit(NULL_TIME_BUCKET)).otherwise(F.floor(t / F.lit(width)))
+def time_bucket(t: Column, hit_id: Column, width: int) -> Column:
+    untimed = F.lit(NULL_TIME_BUCKET) + F.floor(hit_id / F.lit(NULL_TIME_IDS))
+    return F.when(t.isNull(), untimed).otherwise(F.floor(t / F.lit(width)))
 
 
 def order_key(t: str = "t", hit_id: str = "hit_id") -> Column:
@@ -57,7 +60,7 @@ def _backward() -> list[Column]:
 def _bucketed(df: DataFrame, width: int) -> DataFrame:
     """Add the time bucket ``_b`` unless an earlier ordered scan left it in place,
     in which case the rows are still partitioned by it and need no new shuffle."""
-    return df if "_b" in df.columns else df.withColumn("_b", time_bucket(F.col("t"), width))
+    return df if "_b" in df.columns else df.withColumn("_b", time_bucket(F.col("t"), F.col("hit_id"), width))
 
 
 def _drop_helpers(df: DataFrame, keep_bucket: bool) -> DataFrame:
@@ -123,9 +126,9 @@ def count_before(
         # still open at a bucket's end continues, so at most three entries per
         # bucket are non-zero.
         seg = seg.join(offsets, ["visitor", "_b"], "left").withColumn("_g", F.col("_off") + F.col("_ls"))
-        later = Window.partitionBy("visitor", "_g", "_c").orderBy("_b")
+        later = Window.partitionBy("visitor", "_g", "_c").orderBy(F.col("_b").desc())
         seg = seg.withColumn(
-            "_later", F.sum("_n").over(later.rowsBetween(1, Window.unboundedFollowing))
+            "_later", F.sum("_n").over(later.rowsBetween(Window.unboundedPreceding, -1))
         ).where(F.col("_later") > 0)
         carry = seg.groupBy("visitor", "_b").agg(
             F.map_from_entries(

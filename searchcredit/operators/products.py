@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.functions.products import REVENUE_TYPE, item_is_blank, item_price, item_quantity
+from searchcredit.functions.products import REVENUE_TYPE, exact_product, item_fields, item_is_blank, number_text
 from searchcredit.functions.text import blank_to_null
 
 
@@ -29,9 +29,10 @@ def with_item_revenue(df: DataFrame, item_col: str = "product", *, lenient: bool
     when ``lenient``.
     """
     blank = item_is_blank(item_col)
-    d = df.withColumn("_q", item_quantity(item_col)).withColumn("_p", item_price(item_col))
+    fields = item_fields(item_col)
+    d = df.withColumns({"_q": number_text(F.get(fields, 2)), "_p": number_text(F.get(fields, 3))})
     bad = ~blank & (F.col("_q").isNull() | F.col("_p").isNull())
-    product = (F.col("_q") * F.col("_p")).cast(REVENUE_TYPE)
+    product = exact_product(F.col("_q"), F.col("_p"))
     zero = F.lit(0).cast(REVENUE_TYPE)
     rev = F.when(blank, zero).otherwise(F.coalesce(product, zero) if lenient else product)
     return d.withColumn("is_malformed", bad).withColumn("revenue", rev).drop("_q", "_p")

@@ -17,8 +17,8 @@ from searchcredit.functions.events import (
     has_event_code,
     is_purchase,
 )
-from searchcredit.functions.products import FACTOR_TYPE, item_fields, list_revenue
-from searchcredit.functions.text import blank_to_null, strip_ws, utc_day
+from searchcredit.functions.products import item_fields, item_quantity, list_revenue
+from searchcredit.functions.text import blank_to_null, utc_day
 from searchcredit.operators.attribution import credit_pairs
 from searchcredit.operators.domains import with_registrable_domain
 from searchcredit.operators.graph import page_rank, transitions
@@ -38,7 +38,7 @@ def _dbl(c: str | Column) -> Column:
 
 
 def _exact_sum(c: str) -> Column:
-    return F.sum(F.col(c).cast("decimal(38,12)"))
+    return F.sum(F.col(c).cast("decimal(38,18)"))
 
 
 # ----------------------------------------------------------------- journeys
@@ -58,7 +58,9 @@ def journey_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _purchase_facts(inp).select(
         F.col("hit_id").alias("purchase_hit_id"), "credited_search_hit_id", "value"
     )
-    j = facts.journey_rows(inp).join(p, "purchase_hit_id", "left")
+    # Open journeys have no purchase; a key of their own keeps them from meeting in one task.
+    key = F.coalesce(F.col("purchase_hit_id"), -1 - F.abs(F.xxhash64("visitor", "journey_num") % (1 << 62)))
+    j = facts.journey_rows(inp).withColumn("_key", key).join(p.withColumnRenamed("purchase_hit_id", "_key"), "_key", "left")
     return j.select(
         F.col("visitor").alias("ip"),
         "journey_num",
@@ -147,12 +149,17 @@ def engine_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolled.select(level.alias("level"), *REPORT_KEYS, F.coalesce(_dbl("_sum"), F.lit(0.0)).alias("revenue"))
 
 
+# Column order of the pivot; further registered engines follow by name.
+PIVOT_FIRST = ("google.com", "bing.com", "yahoo.com")
+
+
 def keyword_engine_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per keyword with revenue per registered engine, other domains and total."""
     inp = load_inputs(spark, data_dir)
-    registered = [r["domain"] for r in collect_small(inp.engines.select("domain"))]
+    listed = {r["domain"] for r in collect_small(inp.engines.select("domain"))}
+    registered = [d for d in PIVOT_FIRST if d in listed] + sorted(listed - set(PIVOT_FIRST))
     rep = report_exact(inp)
-    zero = F.lit(0).cast("decimal(38,12)")
+    zero = F.lit(0).cast("decimal(38,18)")
     cols = [
         F.coalesce(F.sum(F.when(F.col("search_engine_domain") == d, F.col("_exact"))), zero).alias(
             d.replace(".", "_")
@@ -198,14 +205,19 @@ def zero_revenue_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_keywords_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each engine-keyword pair was first searched, and its searches that day."""
     s = facts.searches(load_inputs(spark, data_dir)).where(F.col("t").isNotNull())
-    s = s.withColumn("day", utc_day("t"))
+    s = s.withColumn("day", F.floor(F.col("t") / 86400))
     first = s.groupBy(*REPORT_KEYS).agg(F.min_by(F.struct("hit_id", "t"), order_key()).alias("f"))
-    first = first.select(*REPORT_KEYS, F.col("f.hit_id").alias("first_hit_id"), utc_day("f.t").alias("first_day"))
+    first = first.select(
+        *REPORT_KEYS,
+        F.col("f.hit_id").alias("first_hit_id"),
+        utc_day("f.t").alias("first_day"),
+        F.floor(F.col("f.t") / 86400).alias("first_day_no"),
+    )
     per_day = s.groupBy(*[F.col(k).alias(f"_{k}") for k in REPORT_KEYS], F.col("day").alias("_day")).agg(
         F.count(F.lit(1)).alias("searches_first_day")
     )
-    # A first day outside the date range is NULL; match it null-safely.
-    cond = [first[k] == per_day[f"_{k}"] for k in REPORT_KEYS] + [first["first_day"].eqNullSafe(per_day["_day"])]
+    # Days are matched by number, as dates outside the date type's range are all NULL.
+    cond = [first[k] == per_day[f"_{k}"] for k in REPORT_KEYS] + [first["first_day_no"] == per_day["_day"]]
     j = first.join(per_day, cond)
     return j.select(*REPORT_KEYS, "first_day", "first_hit_id", "searches_first_day")
 
@@ -213,18 +225,22 @@ def new_keywords_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def engine_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily searches and revenue per engine domain with a trailing 7-day revenue."""
     inp = load_inputs(spark, data_dir)
-    lines = facts.lines(inp).withColumn("day", utc_day("search_time")).where(F.col("day").isNotNull())
-    searches = facts.searches(inp).withColumn("day", utc_day("t")).where(F.col("day").isNotNull())
+    # Times beyond the date type's range count under day NULL.
+    lines = facts.lines(inp).where(F.col("search_time").isNotNull()).withColumn("day", utc_day("search_time"))
+    searches = facts.searches(inp).where(F.col("t").isNotNull()).withColumn("day", utc_day("t"))
     s = searches.groupBy("day", "search_engine_domain").agg(F.count(F.lit(1)).alias("searches"))
-    r = lines.groupBy("day", "search_engine_domain").agg(F.sum("revenue").alias("_rev"))
-    d = s.join(r, ["day", "search_engine_domain"], "left").withColumn("_dn", F.unix_date("day"))
+    r = lines.groupBy(F.col("day").alias("_day"), F.col("search_engine_domain").alias("_domain")).agg(
+        F.sum("revenue").alias("_rev")
+    )
+    same = F.col("day").eqNullSafe(F.col("_day")) & (F.col("search_engine_domain") == F.col("_domain"))
+    d = s.join(r, same, "left").withColumn("_dn", F.unix_date("day"))
     w = Window.partitionBy("search_engine_domain").orderBy("_dn").rangeBetween(-6, 0)
     return d.select(
         "day",
         "search_engine_domain",
         "searches",
         _dbl("_rev").alias("revenue"),
-        _dbl(F.sum("_rev").over(w)).alias("revenue_7d"),
+        F.when(F.col("day").isNotNull(), _dbl(F.sum("_rev").over(w))).alias("revenue_7d"),
     )
 
 
@@ -256,7 +272,7 @@ def product_revenue_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
         "search_engine_domain",
         F.get(fields, 0).alias("category"),
         F.get(fields, 1).alias("product_name"),
-        strip_ws(F.get(fields, 2)).try_cast(FACTOR_TYPE).alias("q"),
+        item_quantity("product").alias("q"),
         "revenue",
         "purchase_hit_id",
     )
@@ -279,8 +295,8 @@ def basket_stats_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("items").cast("bigint").alias("items"),
         (F.col("items") / F.col("purchases")).alias("avg_items"),
         _dbl("_rev").alias("revenue"),
-        # Divide exactly (20 decimal places) and round to double once.
-        _dbl(F.col("_rev").cast("decimal(30,12)") / F.col("purchases").cast("decimal(10,0)")).alias("avg_revenue"),
+        # Divide as decimals and round to double once.
+        _dbl(F.col("_rev") / F.col("purchases").cast("decimal(20,0)")).alias("avg_revenue"),
     )
 
 
@@ -291,7 +307,7 @@ def attribution_model_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     first = _report_from_lines(facts.lines(inp, first=True), REPORT_KEYS).select(
         *REPORT_KEYS, F.col("_exact").alias("_f")
     )
-    zero = F.lit(0).cast("decimal(38,12)")
+    zero = F.lit(0).cast("decimal(38,18)")
     j = last.join(first, REPORT_KEYS, "full")
     lv, fv = F.coalesce("_l", zero), F.coalesce("_f", zero)
     return j.select(
@@ -363,7 +379,7 @@ def unattributed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of purchase: purchases, total and credited revenue, malformed items."""
     p = _purchase_facts(load_inputs(spark, data_dir)).withColumn("day", utc_day("t"))
-    zero = F.lit(0).cast("decimal(38,12)")
+    zero = F.lit(0).cast("decimal(38,18)")
     g = p.groupBy("day").agg(
         F.count(F.lit(1)).alias("purchases"),
         _exact_sum("value").alias("_tot"),
@@ -442,12 +458,12 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct visitors per UTC day and engine domain (HLL sketches).
 
     Small groups are counted exactly by the sketch's list mode; large ones are
-    within about 1.6% (lgConfigK 12). Sketches merge, so daily counts can be
-    rolled up without rescanning.
+    within about 0.4% (lgConfigK 16). Sketches merge, so daily counts can be
+    rolled up without rescanning. Times beyond the date type's range count under day NULL.
     """
     s = facts.searches(load_inputs(spark, data_dir)).where(F.col("ip").isNotNull())
-    s = s.withColumn("day", utc_day("t")).where(F.col("day").isNotNull())
-    g = s.groupBy("day", "search_engine_domain").agg(F.hll_sketch_agg("visitor", 12).alias("_sk"))
+    s = s.where(F.col("t").isNotNull()).withColumn("day", utc_day("t"))
+    g = s.groupBy("day", "search_engine_domain").agg(F.hll_sketch_agg("visitor", 16).alias("_sk"))
     return g.select("day", "search_engine_domain", F.round(F.hll_sketch_estimate("_sk")).cast("bigint").alias("visitors"))
 
 

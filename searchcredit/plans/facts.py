@@ -81,7 +81,7 @@ def lines(inp: ReportInputs, *, first: bool = False) -> DataFrame:
         F.col("t").alias("search_time"),
         "search_engine_domain",
         "search_keyword",
-        F.lit(0).cast("decimal(38,12)").alias("revenue"),
+        F.lit(0).cast("decimal(38,18)").alias("revenue"),
     )
     c = credited_purchases(inp, first=first).select(
         "search_hit_id", "search_time", "search_engine_domain", "search_keyword",

@@ -23,9 +23,9 @@ from searchcredit.config import scratch_path
 from searchcredit.operators.report import keyword_revenue_exact, report_lines, revenue_order
 from searchcredit.plans.inputs import ReportInputs, load_inputs
 from searchcredit.sources.report_file import read_report_file, write_report_file
-from searchcredit.sources.tables import read_hit_tsv
+from searchcredit.sources.tables import holds_tsv, read_hit_tsv
 
-DEFAULT_REPORT_NAME = "SearchKeywordPerformance"
+DEFAULT_REPORT_NAME = "search_revenue"
 
 
 def search_revenue_job(
@@ -78,7 +78,7 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("--multi-line", action="store_true", help="TSV fields may hold quoted line breaks")
     a = ap.parse_args(argv)
     spark = SparkSession.builder.appName("search-revenue-report").getOrCreate()
-    if a.hits.lower().endswith((".tsv", ".tab")):
+    if holds_tsv(spark, a.hits):
         hits = read_hit_tsv(spark, a.hits, multi_line=a.multi_line)
     else:
         hits = spark.read.parquet(a.hits)

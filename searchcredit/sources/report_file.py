@@ -44,37 +44,41 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_report_file(
-    ordered: DataFrame, root: str, run_date: dt.date, report_name: str, *, exact_col: str = "_exact"
+    report: DataFrame, root: str, run_date: dt.date, report_name: str, *, exact_col: str = "_exact"
 ) -> str:
-    """Write report rows (already in report order) as one file; return its path.
+    """Write report rows in report order as one file; return its path.
 
-    ``ordered`` holds search_engine_domain, search_keyword and the exact sum in
+    ``report`` holds search_engine_domain, search_keyword and the exact sum in
     ``exact_col``. A field with a tab, a double quote or a line break is
     quoted, inner quotes doubled. An empty report gives a header-only file.
     """
-    spark = ordered.sparkSession
+    spark = report.sparkSession
     out_dir = f"{root.rstrip('/')}/output"
     target = f"{out_dir}/{report_file_name(run_date, report_name)}"
     staging = f"{out_dir}/.staging-{uuid.uuid4().hex}"
-    rows = ordered.select(
-        "search_engine_domain",
-        "search_keyword",
-        F.col(exact_col).cast(FILE_REVENUE_TYPE).cast("string").alias("revenue"),
-    )
-    # The global sort's partitions are in order; coalescing them keeps that order.
-    rows.coalesce(1).write.options(**_CSV_OPTIONS).mode("errorifexists").csv(staging)
+    rows = ["search_engine_domain", "search_keyword", F.col(exact_col).cast(FILE_REVENUE_TYPE).cast("string").alias("revenue")]
+    order = [F.col(exact_col).desc(), F.col("search_engine_domain"), F.col("search_keyword")]
+    one_file = report.repartition(1).sortWithinPartitions(*order).select(*rows)
+    one_file.write.options(**_CSV_OPTIONS, maxRecordsPerFile=0).mode("errorifexists").csv(staging)
 
     jvm = spark.sparkContext._jvm
     staging_path, fs = _fs(spark, staging)
     parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-    target_path, target_fs = _fs(spark, target)
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    if parts:
-        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, parts[0], target_fs, target_path, True, True, conf)
-    else:
-        out = target_fs.create(target_path, True)
+    target_path, _ = _fs(spark, target)
+    if len(parts) > 1:
+        raise RuntimeError(f"the report was written as {len(parts)} files in {staging}")
+    if not parts:
+        parts = [jvm.org.apache.hadoop.fs.Path(f"{staging}/header")]
+        out = fs.create(parts[0], True)
         out.write(bytearray("search_engine_domain\tsearch_keyword\trevenue\n", "utf-8"))
         out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.makeQualified(target_path).toUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    files.rename(fs.makeQualified(parts[0]), fs.makeQualified(target_path), options)
     fs.delete(staging_path, True)
     return target
 

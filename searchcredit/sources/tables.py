@@ -6,7 +6,7 @@ export; both are read by column name and turned into typed hits the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchcredit.functions.text import blank_to_null, parse_epoch_seconds
@@ -42,12 +42,24 @@ def require_columns(df: DataFrame, columns: list[str] = REQUIRED_COLUMNS) -> Non
         raise ValueError(f"hit data lacks required column(s): {', '.join(missing)}")
 
 
+def holds_tsv(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a tab-separated export, or a folder or pattern of them."""
+    jvm = spark.sparkContext._jvm
+    for pattern in (path, f"{path.rstrip('/')}/*"):
+        p = jvm.org.apache.hadoop.fs.Path(pattern)
+        found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []
+        if any(f.isFile() and f.getPath().getName().lower().endswith((".tsv", ".tab")) for f in found):
+            return True
+    return False
+
+
 def read_hit_tsv(spark: SparkSession, path: str, *, multi_line: bool = False) -> DataFrame:
     """Read headered tab-separated hit exports by column name.
 
     Quoted fields and CRLF line ends are handled; every column is text. Each
-    row gets ``hit_id`` in file order (monotonic per file split) and
-    ``source_file`` from the file's path, as the landed table has them.
+    row gets ``hit_id``, ascending by file path and then by place in the file, and
+    ``source_file`` from the file's path, as the landed table has them. All files
+    must have the same header; one that has not fails the read.
     Files are split across tasks; pass ``multi_line`` only when quoted
     fields may hold line breaks, which makes every file a single task.
     """
@@ -58,12 +70,19 @@ def read_hit_tsv(spark: SparkSession, path: str, *, multi_line: bool = False) ->
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)
         .csv(path)
     )
     require_columns(raw)
-    return raw.select(
-        F.monotonically_increasing_id().alias("hit_id"),
-        F.col("_metadata.file_path").alias("source_file"),
+    split = [F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_start")]
+    placed = raw.select("*", *split, F.monotonically_increasing_id().alias("_id"))
+    # One row per file split: its place in order, and the first id given in it.
+    firsts = placed.groupBy("_path", "_start").agg(F.min("_id").alias("_first"))
+    splits = firsts.withColumn("_split", F.row_number().over(Window.orderBy("_path", "_start")).cast("bigint"))
+    placed = placed.join(splits, ["_path", "_start"])
+    return placed.select(
+        (F.shiftleft("_split", 33) + F.col("_id") - F.col("_first")).alias("hit_id"),
+        F.col("_path").alias("source_file"),
         *[F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in EXPORT_COLUMNS],
     )
 

@@ -31,10 +31,13 @@ class Frequencies:
     logs: np.ndarray
 
     @classmethod
-    def count(cls, units: np.ndarray, language: np.ndarray, n_languages: int, least: int) -> Frequencies:
-        keys, at = np.unique(units, return_inverse=True)
+    def merge(cls, parts: list[tuple], n_languages: int, least: int) -> Frequencies:
+        """From (units, language, counts) of parts of a corpus."""
+        keys, at = np.unique(np.concatenate([p[0] for p in parts] or [np.zeros(0, np.uint64)]), return_inverse=True)
         counts = np.zeros((len(keys), n_languages))
-        np.add.at(counts, (at, language), 1)
+        if parts:
+            language = np.repeat([p[1] for p in parts], [len(p[0]) for p in parts])
+            np.add.at(counts, (at, language), np.concatenate([p[2] for p in parts]))
         logs = np.log((counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(keys) + 1))
         often = counts.sum(axis=1) >= least
         return cls(keys[often], logs[often])
@@ -74,15 +77,12 @@ def fit(docs: DataFrame, *, train_documents: int = TRAIN_DOCUMENTS) -> LanguageM
         start, end, bounds = block.words(letters())
         of_word = np.repeat(number[done : done + len(bounds) - 1], np.diff(bounds))
         done += len(bounds) - 1
-        units[0].append((block.hashes(start, end), of_word))
-        for n in NGRAMS:
-            hashes, word = _ngrams(block, start, end, n)
-            units[n].append((hashes, of_word[word]))
-    none = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
-    tables = {
-        n: Frequencies.count(*map(np.concatenate, zip(*(found or none), strict=True)), len(languages), 2 if n else 3)
-        for n, found in units.items()
-    }
+        for n in (0, *NGRAMS):
+            hashes, word = _ngrams(block, start, end, n) if n else (block.hashes(start, end), slice(None))
+            for j in range(len(languages)):
+                found, counts = np.unique(hashes[of_word[word] == j], return_counts=True)
+                units[n].append((found, j, counts))
+    tables = {n: Frequencies.merge(parts, len(languages), 2 if n else 3) for n, parts in units.items()}
     return LanguageModel(languages, tables.pop(0), tables)
 
 

@@ -197,6 +197,7 @@ def score_quality(docs: DataFrame, model: LineModel, *, keep: list[str] | None =
             features, length, bounds = line_features(block)
             chance = marginals(_with_neighbours(features, bounds) @ m.emission, m.transition, bounds)[0][:, 1]
             scores.append(logistic(_document_features(chance, length, bounds), m.document))
-        return [pa.array(np.concatenate(scores), pa.float64())]
+        # Rounded, since the last digits depend on which documents share a block.
+        return [pa.array(np.concatenate(scores).round(9), pa.float64())]
 
     return add_columns(docs, compute, "quality double", keep=keep)

@@ -21,7 +21,7 @@ from searchcredit.llm.fitting import fit_logistic, logistic
 from searchcredit.llm.tables import hashed_sample
 
 #: The model is fitted on about so many labelled documents, chosen by hash.
-TRAIN_DOCUMENTS = 8000
+TRAIN_DOCUMENTS = 6000
 #: The lexicon holds the terms with the strongest evidence.
 MAX_TERMS = 200
 #: How much likelier (as a natural log) a term's uses must be under its own toxic share.
@@ -161,37 +161,41 @@ def _features(block: Block, matcher: Matcher, cues: np.ndarray, cue_weights: np.
     return np.column_stack([np.log1p(exact), exact > 0, np.log1p(near), np.log1p(cited), 10 * exact / words, 10 * near / words, mean])
 
 
-def _learn_terms(blocks: list[Block], toxic: np.ndarray) -> list[str]:
+def _learn_terms(texts: pa.Array, toxic: np.ndarray) -> list[str]:
     """Words whose uses fall in toxic documents far more often than chance.
 
     A use is a word with its two neighbours, so that copies of a passage count once.
     """
-    words, uses, labels, place = [], [], [], []
+    words, uses, labels = [], [], []
     done = 0
-    for i, block in enumerate(blocks):
+    for block in code_blocks(texts):
         start, end, bounds = block.words(letters())
         hashes = block.hashes(start, end)
         beside = np.concatenate([[0], hashes, [0]]).astype(np.uint64)
         words.append(hashes)
         uses.append(hashes * np.uint64(3) + beside[:-2] * np.uint64(5) + beside[2:] * np.uint64(7))
         labels.append(np.repeat(toxic[done : done + len(bounds) - 1], np.diff(bounds)))
-        place.append(np.column_stack([np.full(len(start), i), start, end]))
         done += len(bounds) - 1
     if not words:
         return []
-    words, uses, labels, place = map(np.concatenate, (words, uses, labels, place))
+    words, uses, labels = map(np.concatenate, (words, uses, labels))
     if not len(words) or not 0 < labels.sum() < len(labels):
         return []
     _, first = np.unique(uses, return_index=True)
-    words, labels, place = words[first], labels[first], place[first]
-    _, example, at = np.unique(words, return_index=True, return_inverse=True)
+    words, labels = words[first], labels[first]
+    known, at = np.unique(words, return_inverse=True)
     bad, all_ = np.bincount(at, labels), np.bincount(at)
     base, share = labels.mean(), np.clip(bad / all_, 1e-9, 1 - 1e-9)
     evidence = bad * np.log(share / base) + (all_ - bad) * np.log((1 - share) / (1 - base))
     evidence[share < max(0.5, 2 * base)] = 0
     best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
-    spelled = lambda i: "".join(map(chr, blocks[place[example[i], 0]].symbols[place[example[i], 1] : place[example[i], 2]]))
-    return sorted(spelled(i) for i in best if evidence[i] >= LEAST_EVIDENCE)
+    chosen, spelled = known[best[evidence[best] >= LEAST_EVIDENCE]], {}
+    for block in code_blocks(texts):
+        start, end, _ = block.words(letters())
+        hashes = block.hashes(start, end)
+        for i in np.flatnonzero(np.isin(hashes, chosen)):
+            spelled.setdefault(hashes[i], block.symbols[start[i] : end[i]])
+    return sorted("".join(map(chr, codes)) for codes in spelled.values())
 
 
 def fit(docs: DataFrame, labels: DataFrame, *, train_documents: int = TRAIN_DOCUMENTS) -> ToxicityModel:
@@ -199,12 +203,12 @@ def fit(docs: DataFrame, labels: DataFrame, *, train_documents: int = TRAIN_DOCU
     labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").where("toxic is not null"), "doc_id")
     rows = hashed_sample(labelled, train_documents, F.col("doc_id")).where("text is not null").select("text", "toxic").toArrow()
     toxic = np.array(rows.column("toxic").to_pylist(), float)
-    blocks = list(code_blocks(rows.column("text").combine_chunks()))
-    terms = _learn_terms(blocks, toxic)
+    texts = rows.column("text").combine_chunks()
+    terms = _learn_terms(texts, toxic)
     automaton = term_automaton(terms)
     matcher = Matcher(automaton)
     done, cues, cue_labels = 0, [np.zeros(0, np.uint64)], [np.zeros(0)]
-    for block in blocks:
+    for block in code_blocks(texts):
         doc, _, _, around, owner, bounds = _hits(block, matcher)
         cues.append(around)
         cue_labels.append(toxic[done + doc[owner]])
@@ -217,7 +221,7 @@ def fit(docs: DataFrame, labels: DataFrame, *, train_documents: int = TRAIN_DOCU
     cues, weight = cues[often], weight[often]
     if not len(toxic):
         return ToxicityModel(terms, automaton, cues, weight, np.zeros(8))
-    features = np.concatenate([_features(b, matcher, cues, weight) for b in blocks])
+    features = np.concatenate([_features(b, matcher, cues, weight) for b in code_blocks(texts)])
     return ToxicityModel(terms, automaton, cues, weight, fit_logistic(features, toxic))
 
 

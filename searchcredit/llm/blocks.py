@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 #: Symbols handled at once; a longer document is a block of its own.
-BLOCK_SYMBOLS = 1_000_000
+BLOCK_SYMBOLS = 400_000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MASK = (1 << 64) - 1
@@ -113,11 +113,11 @@ def byte_blocks(texts: pa.Array) -> Iterator[Block]:
 
 def code_blocks(texts: pa.Array) -> Iterator[Block]:
     """Blocks of lower-cased code points; a null text has none."""
-    lowered = [(t or "").lower() for t in texts.to_pylist()]
-    lengths = np.fromiter(map(len, lowered), np.int64, len(lowered))
-    for lo, hi in ranges(lengths):
-        codes = np.frombuffer("".join(lowered[lo:hi]).encode("utf-32-le", "surrogatepass"), np.uint32)
-        yield Block(codes, np.concatenate([[0], np.cumsum(lengths[lo:hi])]), 0x110000)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    for lo, hi in ranges(sizes):
+        lowered = [(t or "").lower() for t in texts[lo:hi].to_pylist()]
+        codes = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
+        yield Block(codes, np.cumsum([0, *map(len, lowered)]), 0x110000)
 
 
 @cache

@@ -39,7 +39,7 @@ CELL_BITS = 25
 KEY_BYTES = 6
 #: The hash range is counted in this many parts.
 RANGE_BITS = 11
-_COUNT_AT_ONCE = 4_000_000
+_COUNT_AT_ONCE = 2_000_000
 _STEPS = np.array([0xD6E8FEB86659FD93, 0xA5A3564E27F8865B, 0xC2B2AE3D27D4EB4F, 0x9FB21C651E98DF25, 0x8CB92BA72F3D8DD7], np.uint64)
 
 

@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" \s")
-#: Distinct stretches kept per task.
-CACHED = 600_000
+#: Distinct stretches, and distinct pieces, that a worker process keeps.
+CACHED = 200_000
 
 
 def _byte_letters() -> dict[int, str]:

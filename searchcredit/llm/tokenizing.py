@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -20,8 +20,10 @@ from tokenizers import Tokenizer
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" \s")
-#: Distinct stretches, and distinct pieces, that a worker process keeps.
-CACHED = 200_000
+#: An ASCII stretch that begins with a letter: its first word, and what follows.
+LED = re.compile(r"([A-Za-z]+)([^A-Za-z].*)", re.DOTALL)
+#: Distinct stretches, and distinct other pieces, that a worker process keeps.
+CACHED = 300_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -38,9 +40,10 @@ class _Stretches(dict):
         self.encode = encode
 
     def __missing__(self, stretch: str) -> bytes:
+        packed = self.encode(stretch)
         if len(self) >= CACHED:
             self.clear()
-        packed = self[stretch] = self.encode(" " + stretch)
+        self[stretch] = packed
         return packed
 
 
@@ -57,28 +60,44 @@ class Encoder:
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self.cuts = not split.get("normalizer") and plain.items() <= pre.items()
         self.model, self.letters = self.tokenizer.model, _byte_letters()
+        self.space = self.letters[0x20]
         self.pieces: dict[str, bytes] = {}
         self.stretches = _Stretches(self._stretch)
 
     def pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, f"<u{self.width}").tobytes()
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
-    def _piece(self, piece: str) -> bytes:
+    def _ids(self, piece: str) -> bytes:
         written = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        packed = self.pack([t.id for t in self.model.tokenize(written)])
+        return self.pack([t.id for t in self.model.tokenize(written)])
+
+    def _piece(self, piece: str) -> bytes:
+        packed = self._ids(piece)
         if len(self.pieces) >= CACHED:
             self.pieces.clear()
         self.pieces[piece] = packed
         return packed
 
-    def _stretch(self, text: str) -> bytes:
+    def _text(self, text: str) -> bytes:
         return b"".join([self.pieces.get(p) or self._piece(p) for p in PIECES.findall(text)])
 
+    def _stretch(self, stretch: str) -> bytes:
+        """A stretch after a space. One word is one piece, and is kept only as a stretch."""
+        if stretch.isascii():
+            if stretch.isalpha():
+                return self.pack([t.id for t in self.model.tokenize(self.space + stretch)])
+            led = LED.fullmatch(stretch)
+            if led:
+                return self.stretches[led[1]] + self._text(led[2])
+        elif stretch.isalpha():
+            return self._ids(" " + stretch)
+        return self._text(" " + stretch)
+
     def encode(self, text: str) -> bytes:
         if not self.cuts:
             return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *rest = CUT.split(text) if _SPACE_RUN.search(text) else text.split(" ")
-        return self._stretch(first) + b"".join(map(self.stretches.__getitem__, rest))
+        return self._text(first) + b"".join(map(self.stretches.__getitem__, rest))
 
 
 @lru_cache(maxsize=2)

@@ -46,7 +46,8 @@ def page_rank(
 
     ``nodes``: one column ``page``. ``edges``: src, dst, weight. From a page
     without out-edges the surfer jumps uniformly; scores are positive and sum
-    to 1. Stops when the L1 change of a step is below ``tolerance``.
+    to 1. Stops when the L1 change of a step is below ``tolerance``, and fails
+    if that takes more than ``max_iterations`` steps.
     """
     spark = nodes.sparkSession
     out_w = edges.groupBy(F.col("src").alias("page")).agg(F.sum("weight").alias("out_weight"))
@@ -97,5 +98,7 @@ def page_rank(
         scores, dangling = new, dangling or 0.0
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"page scores have not settled within {tolerance} after {max_iterations} steps")
     total = scores.select(F.sum("score")).first()[0]
     return scores.select("page", (F.col("score") / F.lit(total)).alias("score"), "out_weight")

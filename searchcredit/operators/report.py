@@ -60,13 +60,16 @@ def report_lines(
     *,
     width: int = DEFAULT_BUCKET_SECONDS,
     scope: tuple[str, ...] = (),
+    searches: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(lines, credited_items) for the report, without joining searches back.
 
     Every search contributes a 0 line and every credited item a revenue line;
     sums per key equal those of ``keyword_lines``. ``credited_items`` holds
     purchase_hit_id, item_no, product, search_hit_id, revenue, is_malformed.
-    ``scope`` columns (kept in ``vhits``) are carried onto every line.
+    ``scope`` columns (kept in ``vhits``) are carried onto every line. Where
+    ``vhits`` holds only the hits that may give or get credit, ``searches`` are
+    the hits whose searches are all listed.
     """
     sequence = touch_sequence(vhits, width=width, columns=scope)
     pairs = credit_pairs(vhits, sequence=sequence, purchase_columns=scope)
@@ -74,7 +77,7 @@ def report_lines(
         pairs.select("search_hit_id", "referrer", "purchase_hit_id", "product_list", *scope)
     )
     items = with_item_revenue(items, "product", lenient=True)
-    zero = search_rows(vhits, *scope).select(
+    zero = search_rows(vhits if searches is None else searches, *scope).select(
         "referrer", *scope, F.lit(0).cast(REVENUE_TYPE).alias("revenue")
     )
     lines = zero.unionByName(items.select("referrer", *scope, "revenue"))

@@ -27,6 +27,7 @@ from searchcredit.operators.report import (
     search_rows,
     top_keywords as _top_keywords,
 )
+from searchcredit.operators.sessions import number_sessions
 from searchcredit.plans.inputs import ReportInputs, load_inputs
 from searchcredit.sources.tables import scan_hits as _scan
 
@@ -213,6 +214,29 @@ def search_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordered_report(report_exact(load_inputs(spark, data_dir)))
 
 
+def session_revenue(inp: ReportInputs) -> DataFrame:
+    """Exact revenue per engine domain and keyword when only searches of the purchase's own session earn it.
+
+    Sessions are stretches of a visitor's timeline, so a purchase's previous
+    search or purchase within its session is the one that the whole timeline
+    has, or none.
+    """
+    vh = inp.visitors("referrer", "product_list")
+    sessions = number_sessions(vh.where(F.col("ip").isNotNull()))
+    sessions = sessions.withColumn("visitor", F.struct("visitor", "session_no"))
+    lines, _ = report_lines(sessions, inp.engines, inp.rules, searches=vh)
+    return keyword_revenue_exact(lines)
+
+
+def session_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report with credit only for searches in the same session as the purchase.
+
+    A session ends after 30 minutes without a hit. Hits without a readable time
+    are in none: their searches are listed with revenue 0.
+    """
+    return ordered_report(session_revenue(load_inputs(spark, data_dir)))
+
+
 def malformed_credited_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credited purchase items that cannot be read."""
     inp = load_inputs(spark, data_dir)

@@ -260,11 +260,11 @@ def test_rank_and_top_keywords(spark, facts):
 
 
 def test_rank_without_checkpoint_folder_matches(spark, facts, monkeypatch):
-    from searchcredit.operators import ranking
+    from searchcredit import config
     from searchcredit.plans import report as R
 
     with_ckpt = [tuple(r) for r in R.rank_report(spark, facts["d"]).orderBy("rank_no").collect()]
-    monkeypatch.setattr(ranking, "has_checkpoint_folder", lambda s: False)
+    monkeypatch.setattr(config, "has_checkpoint_dir", lambda s: False)
     without = [tuple(r) for r in R.rank_report(spark, facts["d"]).orderBy("rank_no").collect()]
     assert with_ckpt == without
 

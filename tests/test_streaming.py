@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from searchcredit.streaming import arrivals as A
 
 ENGINES = [("google.com", "q"), ("bing.com", "q"), ("yahoo.com", "p")]
@@ -127,6 +129,30 @@ def test_clean_landing_is_order_independent(spark, scratch_dir):
     assert results[0] == results[1] == [(1, "2026-03-01"), (2, "2026-03-01"), (5, "2026-03-02")]
 
 
+def test_clean_landing_survives_a_stop_while_days_are_replaced(spark, scratch_dir, monkeypatch):
+    span, base = (dt.date(2026, 3, 1), dt.date(2026, 4, 1)), 1772323200
+    table, quarantine, ckpt, landing = (os.path.join(scratch_dir, x) for x in "tqcl")
+    land(spark, [hit(1, FILE1, base + 10, "10.0.0.1", "2", G), hit(2, FILE1, base + 20, "10.0.0.1", "2", B)], landing)
+    A.land_clean_hits(spark, landing, table, quarantine, ckpt, span)
+    land(spark, [hit(3, FILE2, base + 30, "10.0.0.2", "2", G)], landing)
+
+    replace = A._dynamic_overwrite
+
+    def stopped(df, path, *partitions):
+        if path != table:
+            return replace(df, path, *partitions)
+        replace(df.where("hit_id = 3"), path, *partitions)  # the day's older rows are gone
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(A, "_dynamic_overwrite", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        A.land_clean_hits(spark, landing, table, quarantine, ckpt, span)
+    assert [r.hit_id for r in spark.read.parquet(table).collect()] == [3]
+    monkeypatch.setattr(A, "_dynamic_overwrite", replace)
+    A.land_clean_hits(spark, landing, table, quarantine, ckpt, span)
+    assert sorted(r.hit_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
+
+
 def test_stream_sessions_equal_batch_sessions(spark, scratch_dir):
     from searchcredit.operators.journeys import visitor_hits
     from searchcredit.operators.sessions import number_sessions, session_rows

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import struct
 from functools import lru_cache
 
@@ -20,10 +21,12 @@ from tokenizers import Tokenizer
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CUT = re.compile(r" (?=\S)")
 _SPACE_RUN = re.compile(r" \s")
-#: An ASCII stretch that begins with a letter: its first word, and what follows.
-LED = re.compile(r"([A-Za-z]+)([^A-Za-z].*)", re.DOTALL)
-#: Distinct stretches, and distinct other pieces, that a worker process keeps.
+#: Marks that often follow a word; a run of them is one piece.
+MARKS = string.punctuation
+#: Distinct stretches that a worker process keeps: up to twice so many.
 CACHED = 300_000
+#: Distinct pieces of other stretches that it keeps.
+CACHED_PIECES = 50_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -34,14 +37,18 @@ def _byte_letters() -> dict[int, str]:
 
 
 class _Stretches(dict):
-    """From a stretch without its leading space to the packed ids of it with the space."""
+    """From a stretch without its leading space to the packed ids of it with the space.
+
+    When it is full, it starts anew and takes over from the last generation what is asked for again.
+    """
 
     def __init__(self, encode):
-        self.encode = encode
+        self.encode, self.last = encode, {}
 
     def __missing__(self, stretch: str) -> bytes:
-        packed = self.encode(stretch)
+        packed = self.last.get(stretch) or self.encode(stretch)
         if len(self) >= CACHED:
+            self.last = dict(self)
             self.clear()
         self[stretch] = packed
         return packed
@@ -59,12 +66,16 @@ class Encoder:
         pre = split.get("pre_tokenizer") or {}
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self.cuts = not split.get("normalizer") and plain.items() <= pre.items()
+        letter = "H" if self.width == 2 else "I"
+        self.short = [struct.Struct(f"<{n}{letter}").pack for n in range(32)]
         self.model, self.letters = self.tokenizer.model, _byte_letters()
         self.space = self.letters[0x20]
         self.pieces: dict[str, bytes] = {}
         self.stretches = _Stretches(self._stretch)
 
     def pack(self, ids: list[int]) -> bytes:
+        if len(ids) < len(self.short):
+            return self.short[len(ids)](*ids)
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def _ids(self, piece: str) -> bytes:
@@ -73,7 +84,7 @@ class Encoder:
 
     def _piece(self, piece: str) -> bytes:
         packed = self._ids(piece)
-        if len(self.pieces) >= CACHED:
+        if len(self.pieces) >= CACHED_PIECES:
             self.pieces.clear()
         self.pieces[piece] = packed
         return packed
@@ -82,15 +93,15 @@ class Encoder:
         return b"".join([self.pieces.get(p) or self._piece(p) for p in PIECES.findall(text)])
 
     def _stretch(self, stretch: str) -> bytes:
-        """A stretch after a space. One word is one piece, and is kept only as a stretch."""
-        if stretch.isascii():
-            if stretch.isalpha():
+        """A stretch after a space. One word is one piece, and so are the marks after it."""
+        if stretch.isalpha():
+            if stretch.isascii():
                 return self.pack([t.id for t in self.model.tokenize(self.space + stretch)])
-            led = LED.fullmatch(stretch)
-            if led:
-                return self.stretches[led[1]] + self._text(led[2])
-        elif stretch.isalpha():
             return self._ids(" " + stretch)
+        word = stretch.rstrip(MARKS)
+        if word.isalpha() and word != stretch:
+            marks = stretch[len(word) :]
+            return self.stretches[word] + (self.pieces.get(marks) or self._piece(marks))
         return self._text(" " + stretch)
 
     def encode(self, text: str) -> bytes:

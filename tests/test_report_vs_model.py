@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -97,3 +98,57 @@ def test_line_revenue_matches_model(spark, data_root, name):
                 rev, bad = model.item_revenue(it)
                 exp[(r["hit_id"], i + 1)] = (None if rev is None else float(rev), bad)
     assert got == exp
+
+
+def _model_lines(rows, engines, rules):
+    """(search hit_id, item_no) -> referrer, item, domain, keyword, exact revenue, malformed."""
+    params = {e["domain"]: e["query_param"] for e in engines}
+    js, credit = model.attribution(rows, list(params))
+    out = {}
+    for search, purchase in credit.items():
+        referrer = js[search]["referrer"]
+        domain = model.registrable(model.host_of(referrer), rules)
+        word = model.keyword(referrer, params.get(domain, "q"))
+        listed = purchase["product_list"] if purchase else None
+        for i, item in enumerate([None] if listed is None else listed.split(",")):
+            revenue, malformed = model.item_revenue(item)
+            out[(search, i + 1)] = (referrer, item, domain, word, revenue or Decimal(0), malformed)
+    return out
+
+
+@pytest.mark.parametrize("name", DATASETS)
+def test_attributed_products_and_keyword_lines_match_model(spark, data_root, name):
+    d, rows, engines, rules = _load(data_root, name)
+    lines = _model_lines(rows, engines, rules)
+    products = R.attributed_products(spark, d).collect()
+    assert len(products) == len(lines)
+    assert {(r.hit_id, r.item_no): (r.referrer, r.product) for r in products} == {k: v[:2] for k, v in lines.items()}
+    got = R.keyword_lines(spark, d).collect()
+    assert len(got) == len(lines)
+    assert {
+        (r.hit_id, r.item_no): (r.search_engine_domain, r.search_keyword, r.revenue, r.is_malformed) for r in got
+    } == {k: (v[2], v[3], float(v[4]), v[5]) for k, v in lines.items()}
+
+
+@pytest.mark.parametrize("name", DATASETS)
+def test_keyword_revenue_matches_model(spark, data_root, name):
+    d, rows, engines, rules = _load(data_root, name)
+    expected, _ = model.report(rows, engines, rules)
+    got = R.keyword_revenue(spark, d).collect()
+    assert len(got) == len(expected)
+    assert {(r[0], r[1]): r[2] for r in got} == {k: float(v) for k, v in expected.items()}
+
+
+@pytest.mark.parametrize("name", DATASETS)
+def test_engine_params_match_model(spark, data_root, name):
+    d, rows, engines, rules = _load(data_root, name)
+    params = {e["domain"]: e["query_param"] for e in engines}
+    rx = model.search_regex(list(params))
+    expected = {}
+    for r in rows:
+        if model.is_search(r["referrer"], rx):
+            domain = model.registrable(model.host_of(r["referrer"]), rules)
+            expected[r["hit_id"]] = (domain, params.get(domain, "q"))
+    got = R.engine_params(spark, d).collect()
+    assert len(got) == len(expected)
+    assert {r.hit_id: (r.search_engine_domain, r.query_param) for r in got} == expected

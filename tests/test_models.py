@@ -4,7 +4,10 @@ Markov chain on a worked example, and held-out accuracy of the propensity model.
 from __future__ import annotations
 
 import os
+from collections import Counter, defaultdict
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +27,56 @@ def test_bot_filtered_report_matches_model(spark, data_root):
     assert got == {k: float(v) for k, v in expected.items()}
 
 
+def test_automated_visitors_are_flagged(spark, data_root, scratch_dir):
+    source = os.path.join(data_root, "sf0.001")
+    for table in ("search_engines", "suffix_rules"):
+        pq.write_table(pq.read_table(os.path.join(source, f"{table}.parquet")), os.path.join(scratch_dir, f"{table}.parquet"))
+    schema = pq.read_schema(os.path.join(source, "hit_log.parquet"))
+    # Made-up visitors: a crawler at 90 hits a minute, a person, a person with one odd hit, and hits without an address.
+    browser, crawler = "Mozilla/5.0 (X11; Linux x86_64) Firefox/120.0", "ExampleBot/1.0"
+    seen = [("10.0.0.1", crawler, None, i % 60) for i in range(90)]
+    seen += [("10.0.0.2", browser, "http://shop.example/a", 600 * i) for i in range(5)]
+    seen += [("10.0.0.3", crawler if i == 0 else browser, "http://shop.example/a", 600 * i) for i in range(4)]
+    seen += [(None, crawler, None, 0)]
+    hits = [
+        {n: None for n in schema.names}
+        | {"hit_id": i, "source_file": "a", "ip": ip, "user_agent": agent, "referrer": ref, "hit_time_gmt": str(1_200_000_000 + t)}
+        for i, (ip, agent, ref, t) in enumerate(seen)
+    ]
+    pq.write_table(pa.Table.from_pylist(hits, schema), os.path.join(scratch_dir, "hit_log.parquet"))
+    got = {r.ip: r for r in M.bot_visitor_scores(spark, scratch_dir).collect()}
+    assert {ip: r.is_bot for ip, r in got.items()} == {"10.0.0.1": True, "10.0.0.2": False, "10.0.0.3": False}
+    assert (got["10.0.0.1"].hits, got["10.0.0.1"].peak_hits_per_minute) == (90, 90)
+    assert got["10.0.0.1"].score == pytest.approx(1.0)
+    assert got["10.0.0.3"].bot_agent_share == pytest.approx(0.25)
+
+
+def _topic(keyword):
+    if keyword == "<error>":
+        return keyword
+    words = "".join(c if c.isalnum() else " " for c in keyword).split()
+    return " ".join(sorted({w[:-1] if len(w) > 3 and w.endswith("s") and not w.endswith("ss") else w for w in words}))
+
+
+def test_keyword_clusters_match_model(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    rows = pq.read_table(os.path.join(d, "hit_log.parquet")).to_pylist()
+    engines = pq.read_table(os.path.join(d, "search_engines.parquet")).to_pylist()
+    rules = [r["rule"] for r in pq.read_table(os.path.join(d, "suffix_rules.parquet")).to_pylist()]
+    params = {e["domain"]: e["query_param"] for e in engines}
+    revenue, keywords, searches = defaultdict(Decimal), defaultdict(set), Counter()
+    for (_, keyword), value in model.report(rows, engines, rules)[0].items():
+        revenue[_topic(keyword)] += value
+        keywords[_topic(keyword)].add(keyword)
+    rx = model.search_regex(list(params))
+    for r in rows:
+        if model.is_search(r["referrer"], rx):
+            domain = model.registrable(model.host_of(r["referrer"]), rules)
+            searches[_topic(model.keyword(r["referrer"], params.get(domain, "q")))] += 1
+    got = {r.topic: (r.keywords, r.searches, r.revenue) for r in M.keyword_clusters(spark, d).collect()}
+    assert got == {t: (len(keywords[t]), searches[t], float(v)) for t, v in revenue.items()}
+
+
 def test_keyword_topics(spark):
     df = spark.createDataFrame(
         [("desk lamps",), ("lamp desk",), ("desk-lamp",), ("glass",), ("<error>",), ("",), ("usb-c hub",)], "k string"

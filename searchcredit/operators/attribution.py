@@ -9,7 +9,7 @@ needs one ordered "previous row" lookup and no self-join, and a hit with a
 blank ip never earns credit.
 
 First-search credit groups the same rows by journey and takes the earliest
-search instead; the grouping is a hash aggregate, so it combines map-side.
+search instead; the grouping combines map-side.
 """
 
 from __future__ import annotations

@@ -97,7 +97,7 @@ def journeys(inp: ReportInputs, *keep: str) -> DataFrame:
 
 
 def journey_rows(inp: ReportInputs) -> DataFrame:
-    """One row per journey of a non-blank visitor (a hash aggregate, combined map-side)."""
+    """One row per journey of a non-blank visitor (combined map-side)."""
     j = journeys(inp)
     return j.groupBy("visitor", "journey_num").agg(
         F.min("t").alias("start_time"),

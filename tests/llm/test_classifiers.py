@@ -32,6 +32,19 @@ def test_languages(rows):
     assert language.identify_language(rows([(1, "some text")]), nothing).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learned_in_a_large_corpus(rows):
+    rng = random.Random(5)
+    docs = [(i, text(rng, "en", 5), "en") for i in range(4000)]
+    docs += [(4000 + i, "даже редкий язык", "ru") for i in range(3)] + [(None, "σπάνια γλώσσα", "el"), (4003, text(rng, "de", 5), "de")]
+    table = rows(docs, "doc_id long, text string, lang string")
+    model = language.fit(table, train_documents=40, least_documents=20)
+    assert model.languages == ["de", "el", "en", "ru"]
+    kept = language.keep_identified(table.where("lang in ('ru', 'el')").unionAll(table.where("lang = 'en'").limit(5)))
+    assert kept.where("lang = 'ru'").count() == 3
+    got = language.identify_language(rows([(1, "редкий язык"), (2, "γλώσσα")]), model).collect()
+    assert [r.lang_pred for r in got] == ["ru", "el"] and all(r.score >= 0.5 for r in got)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

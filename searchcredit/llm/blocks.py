@@ -126,6 +126,12 @@ def letters() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
+@cache
+def spaces() -> np.ndarray:
+    """Which code points are white space."""
+    return np.fromiter((chr(i).isspace() for i in range(0x110000)), bool, 0x110000)
+
+
 @cache
 def spaced_word_bytes() -> np.ndarray:
     """Bytes of words between ASCII white space."""

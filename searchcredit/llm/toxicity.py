@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searchcredit.llm.blocks import Block, add_columns, code_blocks, letters, spread
+from searchcredit.llm.blocks import Block, add_columns, code_blocks, letters, spaces, spread
 from searchcredit.llm.fitting import fit_logistic, logistic
 from searchcredit.llm.tables import hashed_sample
 
@@ -129,18 +129,34 @@ class ToxicityModel:
     weights: np.ndarray
 
 
+def _split_words(block: Block, start: np.ndarray, end: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Words that only one digit or symbol parts from the next word of the document.
+
+    A term with one edit has at most one such character inside, so these pairs are all that can be near a term.
+    """
+    close = np.flatnonzero(start[1:] - end[:-1] == 1)
+    close = close[~spaces()[block.symbols[end[close]]]]
+    return close[~np.isin(close + 1, bounds)]
+
+
 def _hits(block: Block, matcher: Matcher) -> tuple[np.ndarray, ...]:
-    """Words of a block, and for each hit: its word, kind, whether it is quoted, and the context words."""
+    """For each hit: its document, kind, whether it is quoted, and the context words with their hits; the bounds of each document's words."""
     start, end, bounds = block.words(letters())
     kind = matcher.match(block.symbols, start, end)
+    split = _split_words(block, start, end, bounds)
+    split = split[(kind[split] == 0) & (kind[split + 1] == 0)]
+    split = split[matcher.match(block.symbols, start[split], end[split + 1]) > 0]
+    kind[split] = 1
     hit = np.flatnonzero(kind)
+    last = hit + np.isin(hit, split)
     doc = np.searchsorted(bounds, hit, side="right") - 1
-    lo, hi = np.maximum(hit - CONTEXT_WORDS, bounds[doc]), np.minimum(hit + CONTEXT_WORDS + 1, bounds[doc + 1])
+    lo, hi = np.maximum(hit - CONTEXT_WORDS, bounds[doc]), np.minimum(last + CONTEXT_WORDS + 1, bounds[doc + 1])
     quotes = np.append(0, np.cumsum(np.isin(block.symbols, [ord(c) for c in QUOTES])))
-    before, after = quotes[start[hit]] - quotes[end[lo]], quotes[start[hi - 1]] - quotes[end[hit]]
+    before, after = quotes[start[hit]] - quotes[end[lo]], quotes[start[hi - 1]] - quotes[end[last]]
     around = spread(lo, hi - lo)
     owner = np.repeat(np.arange(len(hit)), hi - lo)
-    around, owner = around[around != hit[owner]], owner[around != hit[owner]]
+    outside = (around < hit[owner]) | (around > last[owner])
+    around, owner = around[outside], owner[outside]
     return doc, kind[hit], (before > 0) & (after > 0), block.hashes(start[around], end[around]), owner, bounds
 
 

@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from searchcredit.llm import language, line_quality, toxicity
 
@@ -66,10 +67,23 @@ def test_automaton_equals_edit_distance():
     assert got.tolist() == [2 if w in terms else int(near(w)) for w in words]
 
 
+# Invented words stand for insults.
+TERMS = ["grobnak", "splurzo", "dweffle"]
+
+
+def test_digits_and_symbols_inside_terms():
+    # Made-up spellings of the invented words.
+    near = ["gr0bnak", "so spl*rzo!", "(dwe.ffle)", "word,gro8nak"]
+    other = ["gr bnak", "gr00bnak", "gr\nbnak", "x1y", "spl*", "rzo"]
+    block = next(toxicity.code_blocks(pa.array(near + other + ["grobnak's", "", "gr-", "bnak"])))
+    doc, kind, _, around, owner, _ = toxicity._hits(block, toxicity.Matcher(toxicity.term_automaton(TERMS)))
+    assert doc.tolist() == [0, 1, 2, 3, 10] and kind.tolist() == [1, 1, 1, 1, 2]
+    assert owner.tolist() == [1, 3, 4] and len(around) == 3
+
+
 def test_toxicity(rows):
     rng = random.Random(2)
-    # Invented words stand for insults.
-    terms = ["grobnak", "splurzo", "dweffle"]
+    terms = TERMS
 
     def doc(bad):
         words = text(rng, "en").split()
@@ -82,9 +96,12 @@ def test_toxicity(rows):
     model = toxicity.fit(rows(docs), labels)
     assert set(terms) <= set(model.terms)
     odd = [(900, None), (901, ""), (902, "GROBNAK, you Splurzo!"), (903, text(rng, "en") + " grobnaak splurz0 dwefle splurzoo")]
+    plain = text(rng, "en")
+    odd += [(904, plain + " grobnik"), (905, plain + " gr0bnak"), (906, plain + " gr*bnak!"), (907, plain)]
     got = {r.doc_id: r.toxicity for r in toxicity.score_toxicity(rows(docs + odd), model).collect()}
     assert all((got[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400))
     assert got[900] == got[901] < 0.5 < got[902] and got[903] > got[901]
+    assert got[904] == got[905] == got[906] > got[907]
 
 
 def test_line_marginals_equal_enumeration():

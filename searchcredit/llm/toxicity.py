@@ -22,9 +22,8 @@ from searchcredit.llm.tables import hashed_sample
 
 #: The model is fitted on about so many labelled documents, chosen by hash.
 TRAIN_DOCUMENTS = 8000
-#: The lexicon holds the terms with the strongest evidence.
-MAX_TERMS = 200
 #: How much likelier (as a natural log) a term's uses must be under its own toxic share.
+#: The lexicon holds every such term; the number of training documents limits how many there are.
 LEAST_EVIDENCE = 14.0
 #: Shorter terms have to match exactly.
 FUZZY_LENGTH = 5
@@ -204,8 +203,7 @@ def _learn_terms(texts: pa.Array, toxic: np.ndarray) -> list[str]:
     base, share = labels.mean(), np.clip(bad / all_, 1e-9, 1 - 1e-9)
     evidence = bad * np.log(share / base) + (all_ - bad) * np.log((1 - share) / (1 - base))
     evidence[share < max(0.5, 2 * base)] = 0
-    best = np.argsort(-evidence, kind="stable")[:MAX_TERMS]
-    chosen, spelled = known[best[evidence[best] >= LEAST_EVIDENCE]], {}
+    chosen, spelled = known[evidence >= LEAST_EVIDENCE], {}
     for block in code_blocks(texts):
         start, end, _ = block.words(letters())
         hashes = block.hashes(start, end)

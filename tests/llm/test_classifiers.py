@@ -81,6 +81,18 @@ def test_digits_and_symbols_inside_terms():
     assert owner.tolist() == [1, 3, 4] and len(around) == 3
 
 
+def test_lexicon_holds_every_clear_term():
+    rng = random.Random(6)
+    # Invented words stand for insults.
+    terms = ["zq" + "".join(w) for w in itertools.islice(itertools.product("abcdefg", repeat=3), 300)]
+    toxic = np.arange(2000) % 5 == 0
+    docs = [text(rng, "en", 30).split() for _ in toxic]
+    for i, words in enumerate(docs[::5]):
+        words[1::2] = [terms[(15 * i + j) % len(terms)] for j in range(15)]
+    learned = toxicity._learn_terms(pa.array(map(" ".join, docs)), toxic.astype(float))
+    assert set(terms) <= set(learned)
+
+
 def test_toxicity(rows):
     rng = random.Random(2)
     terms = TERMS

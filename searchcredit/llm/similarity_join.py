@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchcredit.llm.blocks import Block, add_columns, byte_blocks, fold_ascii, scramble, spaced_word_bytes
@@ -150,8 +150,8 @@ def _unpacked(data: bytes) -> np.ndarray:
     return keys.view("<u8").reshape(-1)
 
 
-def profiles(docs: DataFrame, levels: Broadcast) -> DataFrame:
-    """(doc_id, n, node, shingles): node stands for the set; shingles, in join order, are
+def profiles(docs: DataFrame, levels: Broadcast, keep: list[str]) -> DataFrame:
+    """The columns to keep with (n, node, shingles): node stands for the set; shingles, in join order, are
     null where the prefix has no shingle that another document could share."""
     def compute(texts: pa.Array) -> list[pa.Array]:
         sizes, nodes, kept = [], [], []
@@ -166,7 +166,7 @@ def profiles(docs: DataFrame, levels: Broadcast) -> DataFrame:
                 kept.append(_packed(ordered) if shared else None)
         return [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(kept, pa.binary())]
 
-    return add_columns(docs, compute, "n long, node long, shingles binary", keep=["doc_id"])
+    return add_columns(docs, compute, "n long, node long, shingles binary", keep=keep)
 
 
 def _bucket_rows(groups: DataFrame) -> DataFrame:
@@ -256,19 +256,12 @@ def _open_pairs(buckets: DataFrame, members: DataFrame) -> DataFrame:
     return expanded.where("of_a != of_b and (grp1 != grp2 or a < b)").select("a", "b")
 
 
-def similar_groups(docs: DataFrame) -> DataFrame:
-    """Connect documents whose sets of five-word shingles are similar (Jaccard 0.8 or more).
-
-    Words are cut at ASCII white space, with A-Z in lower case. A text of fewer than
-    five words is one shingle; a null or wordless one has none and links with nothing.
-    Returns (doc_id, n_shingles, component_id) for every row; component_id is the
-    smallest doc_id reachable over links, the document's own included. Repeated rows
-    have equal sets and so one component; a null doc_id is never a component_id
-    unless nothing else is reachable.
-    """
+def _with_chosen(docs: DataFrame, keep: list[str], choice: Column) -> DataFrame:
+    """Every row's columns to keep with n (its number of shingles) and ``chosen``, an aggregate of
+    these columns over its group; null for a row that has no shingle in common with others."""
     spark = docs.sparkSession
     levels = spark.sparkContext.broadcast(shingle_levels(docs))
-    all_docs = written(profiles(docs, levels), "shingle-profiles")
+    all_docs = written(profiles(docs, levels, keep), "shingle-profiles")
     levels.destroy()
     joined = all_docs.where("node is not null")
     nodes = joined.groupBy("node").agg(F.first("shingles").alias("shingles"))
@@ -290,25 +283,47 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     components = connected_components(
         more.unionAll(located.select(F.col("node").alias("a"), F.col("component").alias("b")))
     )
-    placed = joined.select("doc_id", "node").join(components, "node", "left")
-    placed = placed.select("doc_id", "node", F.coalesce("component", "node").alias("component"))
-    least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_node = placed.select("node", "component").distinct().join(least, "component").select("node", "component_id")
-    return all_docs.join(by_node, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
+    placed = joined.select(*keep, "node").join(components, "node", "left")
+    placed = placed.select(*keep, "node", F.coalesce("component", "node").alias("component"))
+    least = placed.groupBy("component").agg(choice.alias("chosen"))
+    by_node = placed.select("node", "component").distinct().join(least, "component").select("node", "chosen")
+    return all_docs.join(by_node, "node", "left").select(*keep, "n", "chosen")
+
+
+def similar_groups(docs: DataFrame) -> DataFrame:
+    """Connect documents whose sets of five-word shingles are similar (Jaccard 0.8 or more).
+
+    Words are cut at ASCII white space, with A-Z in lower case. A text of fewer than
+    five words is one shingle; a null or wordless one has none and links with nothing.
+    Returns (doc_id, n_shingles, component_id) for every row; component_id is the
+    smallest doc_id reachable over links, the document's own included. Repeated rows
+    have equal sets and so one component; a null doc_id is never a component_id
+    unless nothing else is reachable.
+    """
+    return _with_chosen(docs, ["doc_id"], F.min("doc_id")).select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("chosen", "doc_id").alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The document with the smallest doc_id of each group of similar ones.
+    """The row with the smallest doc_id of each group of similar ones; one without a doc_id only if none has any.
 
-    Rows that share both doc_id and text are one document. Rows without a doc_id stay.
+    Rows are told apart by doc_id and text, so different texts under one doc_id are judged
+    each on its own. Rows that share both are one document. Rows with neither a doc_id nor a word stay.
     """
-    groups = written(similar_groups(docs), "similar-groups")
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(gone, "doc_id", "left_anti")
+    key = ["doc_id", "__hash"]
+    hashed = docs.withColumn("__hash", F.xxhash64("text"))
+    choice = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), *key))
+    rows = written(_with_chosen(hashed, key, choice), "similar-rows")
+    gone = rows.where("chosen is not null and not (doc_id <=> chosen.doc_id and __hash = chosen.__hash)").select(*key).distinct()
+    repeated = rows.where("doc_id is not null or chosen is not null").groupBy(*key).count().where("count > 1").select(*key)
+
+    def matched(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        right = right.toDF("__id", "__other")
+        return left.join(right, F.col("doc_id").eqNullSafe(F.col("__id")) & (F.col("__hash") == F.col("__other")), how)
+
+    kept = matched(hashed, gone, "left_anti")
     if repeated.isEmpty():
         return kept.select(*docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionAll(once.select(*docs.columns))
+    once = matched(kept, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return matched(kept, repeated, "left_anti").select(*docs.columns).unionAll(once.select(*docs.columns))

@@ -80,6 +80,14 @@ def test_one_of_each_stays(rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(keep)
 
 
+def test_rows_with_shared_or_missing_ids_are_judged_each(rows):
+    x, y, z, w = ("a b c d e f g", "h i j k l m n", "o p q r s t u", "v w x y z 1 2")
+    docs = [(5, x), (5, y), (3, y), (None, z), (None, z), (None, w), (7, w), (None, "alone"), (None, None), (None, None), (8, ""), (8, "")]
+    kept = [tuple(r) for r in keep_one_of_each(rows(docs)).collect()]
+    expected = [(5, x), (3, y), (None, z), (7, w), (None, "alone"), (None, None), (None, None), (8, "")]
+    assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_long_chain_of_links(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 200)] + [(500, 400), (400, 500)], "a long, b long")
     got = dict(map(tuple, connected_components(links).collect()))

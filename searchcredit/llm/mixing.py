@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchcredit.llm.tables import broadcast_if_small, written
+from searchcredit.config import written
+from searchcredit.llm.tables import broadcast_if_small
 
 #: Relative weights of the sources in name order (null last), repeating.
 WEIGHTS = (5, 2, 1)

@@ -8,8 +8,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.config import scratch_path
-from searchcredit.llm import decontaminate, language, line_quality, mixing, quality_rules, similarity_join, toxicity
+from searchcredit.config import scratch_path, written
+from searchcredit.llm import (
+    alignment,
+    decontaminate,
+    language,
+    line_quality,
+    mixing,
+    quality_rules,
+    similarity_join,
+    simhash,
+    toxicity,
+    whitening,
+)
 from searchcredit.llm.token_files import read_token_table, write_token_table
 from searchcredit.sources.tables import read_table
 
@@ -100,3 +111,37 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened components, one row each, with how much of the variance each explains."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit(vectors)
+    found = whitening.whiten(vectors, model, keep=["vec_id"])
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and its group of documents with similar ones."""
+    found = simhash.fingerprint_groups(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual these links are."""
+    pieces = tokenizer_path("piece_bpe_32k.model")
+    docs = read_table(spark, data_dir, "documents")
+    found = alignment.align_tokenizers(docs, tokenizer=tokenizer_path(), pieces=pieces, keep=["doc_id"])
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    table = found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "pairs", "times")
+    scored = alignment.with_link_scores(written(table, "aligned"), alignment.second_ids(pieces))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

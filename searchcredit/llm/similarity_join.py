@@ -26,9 +26,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchcredit.config import written
 from searchcredit.llm.blocks import Block, add_columns, byte_blocks, fold_ascii, scramble, spaced_word_bytes
-from searchcredit.llm.components import connected_components
-from searchcredit.llm.tables import written
+from searchcredit.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 #: Two documents link when 100 * intersection >= PERCENT * union.

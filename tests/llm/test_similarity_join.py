@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from searchcredit.llm.components import connected_components
+from searchcredit.operators.components import connected_components
 from searchcredit.llm.similarity_join import keep_one_of_each, similar_groups
 
 

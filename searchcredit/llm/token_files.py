@@ -9,7 +9,8 @@ trace, and every store that Spark can reach will do. A segment has
 * ``bounds``: the ends of its documents in ``ids``, Elias-Fano coded;
 * ``doc_ids``: their ascending doc_ids, Elias-Fano coded (the first
   ``without_id`` documents have none);
-* ``part`` and ``segment``, by which segments are in doc_id order.
+* ``part`` and ``segment``, by which segments are in doc_id order, and ``start``, the number
+  of ids in the part's earlier segments.
 """
 
 from __future__ import annotations
@@ -28,8 +29,10 @@ from searchcredit.llm.tokenizing import encoder
 
 #: A segment is closed at so many bytes of ids; a longer document is a segment of its own.
 SEGMENT_BYTES = 4_000_000
-SEGMENTS = """part int, segment int, width int, n_ids long, without_id int,
+SEGMENTS = """part int, segment int, start long, width int, n_ids long, without_id int,
     ids binary, bounds binary, doc_ids binary"""
+#: Readers hold about so many bytes of segments at once.
+ROW_GROUP_BYTES = 16_000_000
 
 
 def write_token_table(docs: DataFrame, path: str, *, tokenizer: str, end_id: int) -> None:
@@ -45,14 +48,14 @@ def write_token_table(docs: DataFrame, path: str, *, tokenizer: str, end_id: int
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc, part = encoder(definition.value), TaskContext.get().partitionId()
         end = enc.pack([end_id])
-        texts, doc_ids, size, segment = [], [], 0, 0
+        texts, doc_ids, size, segment, start = [], [], 0, 0, 0
 
         def closed() -> pa.RecordBatch:
             known = np.array([d for d in doc_ids if d is not None], np.int64)
             ends = np.cumsum([len(t) // enc.width for t in texts])
-            row = [part, segment, enc.width, int(ends[-1]), len(doc_ids) - len(known), b"".join(texts), encode(ends), encode(known)]
-            kinds = [pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            names = ["part", "segment", "width", "n_ids", "without_id", "ids", "bounds", "doc_ids"]
+            row = [part, segment, start, enc.width, int(ends[-1]), len(doc_ids) - len(known), b"".join(texts), encode(ends), encode(known)]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            names = ["part", "segment", "start", "width", "n_ids", "without_id", "ids", "bounds", "doc_ids"]
             return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
 
         for batch in batches:
@@ -60,6 +63,7 @@ def write_token_table(docs: DataFrame, path: str, *, tokenizer: str, end_id: int
                 data = enc.encode(text.as_py() or "") + end
                 if texts and size + len(data) > SEGMENT_BYTES:
                     yield closed()
+                    start += size // enc.width
                     texts, doc_ids, size, segment = [], [], 0, segment + 1
                 texts.append(data)
                 doc_ids.append(doc_id)
@@ -70,18 +74,17 @@ def write_token_table(docs: DataFrame, path: str, *, tokenizer: str, end_id: int
     # Equal (or missing) ids are spread by their texts' hashes.
     order = [F.col("doc_id").asc_nulls_first(), F.xxhash64("text")]
     placed = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    placed.mapInArrow(run, SEGMENTS).write.parquet(path)
+    placed.mapInArrow(run, SEGMENTS).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
 
 
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """One row per document of a token table: doc_id, ``start`` (ids of all documents
     before it), ``n_tokens`` and ``ids_crc32`` (of its ids as 32-bit little-endian integers)."""
     table = spark.read.schema(SEGMENTS).parquet(path)
-    # One small row per segment, in order.
-    before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = table.select(
-        "part", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).cast("long").alias("offset")
-    )
+    # One small row per part (a task of the writing job), in order.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = table.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+    offsets = parts.select("part", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,5 +101,5 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    placed = table.join(offsets, ["part", "segment"]).select("offset", "width", "without_id", "ids", "bounds", "doc_ids")
+    placed = table.join(F.broadcast(offsets), "part").select((F.col("before") + F.col("start")).alias("offset"), "width", "without_id", "ids", "bounds", "doc_ids")
     return placed.mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")

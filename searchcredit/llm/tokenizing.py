@@ -24,7 +24,7 @@ _SPACE_RUN = re.compile(r" \s")
 #: Marks that often follow a word; a run of them is one piece.
 MARKS = string.punctuation
 #: Distinct stretches that a worker process keeps: up to twice so many.
-CACHED = 300_000
+CACHED = 100_000
 #: Distinct pieces of other stretches that it keeps.
 CACHED_PIECES = 50_000
 

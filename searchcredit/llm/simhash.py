@@ -26,8 +26,8 @@ from xxhash import xxh64_intdigest
 
 from searchcredit.config import written
 from searchcredit.llm.blocks import add_columns, spread
-from searchcredit.llm.tables import join_groups
 from searchcredit.operators.components import connected_components
+from searchcredit.operators.joins import join_groups
 
 SHINGLE_WORDS = 3
 SEED = 42

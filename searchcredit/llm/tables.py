@@ -26,19 +26,3 @@ def broadcast_if_small(df: DataFrame, most_rows: int = 50_000) -> DataFrame:
     """Ask for a broadcast join of a written table if it has few rows; a larger one is
     left to the optimizer, which shuffles both sides and splits hot keys."""
     return F.broadcast(df) if df.count() <= most_rows else df
-
-
-#: A key is frequent if more than this share of all rows has it. There can be only 1 / FREQUENT such keys.
-FREQUENT = 1e-4
-
-
-def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Join a written table to one that has one row for each of its keys.
-
-    The groups of frequent keys, which are few, go to all tasks, so that no task gets
-    all rows of one key; only the other rows are shuffled.
-    """
-    least = max(1000, int(rows.count() * FREQUENT))
-    frequent = F.broadcast(rows.groupBy(key).count().where(F.col("count") > least).select(key))
-    there = rows.join(F.broadcast(groups.join(frequent, key, "left_semi")), key)
-    return there.unionByName(rows.join(frequent, key, "left_anti").join(groups, key))

@@ -9,7 +9,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from searchcredit.llm import simhash
-from searchcredit.llm.tables import join_groups
+from searchcredit.operators.joins import join_groups
 
 
 def plain_fingerprint(text):

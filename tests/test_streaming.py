@@ -136,7 +136,7 @@ def test_clean_landing_survives_a_stop_while_days_are_replaced(spark, scratch_di
     A.land_clean_hits(spark, landing, table, quarantine, ckpt, span)
     land(spark, [hit(3, FILE2, base + 30, "10.0.0.2", "2", G)], landing)
 
-    replace = A._dynamic_overwrite
+    replace = A.dynamic_overwrite
 
     def stopped(df, path, *partitions):
         if path != table:
@@ -144,11 +144,11 @@ def test_clean_landing_survives_a_stop_while_days_are_replaced(spark, scratch_di
         replace(df.where("hit_id = 3"), path, *partitions)  # the day's older rows are gone
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(A, "_dynamic_overwrite", stopped)
+    monkeypatch.setattr(A, "dynamic_overwrite", stopped)
     with pytest.raises(Exception, match="stopped"):
         A.land_clean_hits(spark, landing, table, quarantine, ckpt, span)
     assert [r.hit_id for r in spark.read.parquet(table).collect()] == [3]
-    monkeypatch.setattr(A, "_dynamic_overwrite", replace)
+    monkeypatch.setattr(A, "dynamic_overwrite", replace)
     A.land_clean_hits(spark, landing, table, quarantine, ckpt, span)
     assert sorted(r.hit_id for r in spark.read.parquet(table).collect()) == [1, 2, 3]
 

@@ -6,17 +6,15 @@ a character split over several tokens share its span, and byte-fallback tokens h
 none of their own. There the tokens' decoded bytes tell where each one ends.
 
 Places where tokens of both end cut a text into groups. No token of either reaches from one word
-over the space into the next, so each distinct stretch between such spaces is aligned
-once per task.
+over the space into the next, so long texts can be aligned piece by piece.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,105 +27,102 @@ from searchcredit.config import written
 from searchcredit.llm.blocks import add_columns
 from searchcredit.llm.tokenizing import Encoder
 
-#: Distinct stretches of at most CACHED_LENGTH characters that a worker process keeps.
-CACHED = 60_000
-CACHED_LENGTH = 40
 #: Long texts are aligned in pieces of about so many characters.
-PIECE = 500_000
+PIECE = 200_000
 #: Pairs of ids with more than this share of all links are known to every task: 1 / FREQUENT pairs at most.
 FREQUENT = 4e-6
 
 _CUT = re.compile(r"(?<! ) (?=\S)")
-_SPACE_LEFT = re.compile(r" (?:\s|\Z)")
 FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
 
-class Aligned(NamedTuple):
-    """Tokens of a stretch of text; a pair is the first tokenizer's id times ``Aligner.width`` plus the second's."""
+def token_ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The byte at which each token ends, from the bytes of the characters that it touches and its own size.
 
-    groups: str
-    n_a: int
-    n_b: int
-    n_groups: int
-    links: tuple[int, ...]
+    A span's end is a sure cut unless the span is empty or the next token starts before
+    it. From the last sure cut on, the sizes of the tokens tell where they end.
+    """
+    sure = ends > begins
+    sure[:-1] &= begins[1:] >= ends[:-1]
+    counted = np.cumsum(sizes)
+    last = np.maximum.accumulate(np.where(sure, np.arange(len(ends)), -1))
+    return counted + np.where(last >= 0, (ends - counted)[last], 0)
 
 
-def token_ends(spans: list[tuple[int, int]], sizes: list[int]) -> list[int]:
-    """The byte at which each token ends, from the bytes of the characters that it touches and its own size.
+class Alignment(NamedTuple):
+    """Aligned tokens; a pair is the first tokenizer's id times ``Aligner.width`` plus the second's."""
 
-    A span's end is exact unless the next token starts before it or the span is empty.
-    """
-    ends, end = [], 0
-    for i, ((first, last), size) in enumerate(zip(spans, sizes, strict=True)):
-        exact = last > first and (i + 1 == len(spans) or spans[i + 1][0] >= last)
-        end = last if exact else end + size
-        ends.append(end)
-    return ends
+    n_a: int = 0
+    n_b: int = 0
+    n_groups: int = 0
+    n_links: int = 0
+    groups: str = ""
+    pairs: np.ndarray = np.zeros(0, np.int64)
+    times: np.ndarray = np.zeros(0, np.int64)
 
 
-class Aligner(dict):
-    """From a stretch of text without its leading space to its alignment; None if tokens do not give the text back."""
+class Aligner:
+    """Two tokenizers and the bytes of their tokens."""
 
     def __init__(self, definition: str, model: bytes):
         encoder = Encoder(definition)
         self.first, byte = encoder.tokenizer, {letter: b for b, letter in encoder.letters.items()}
-        vocabulary = self.first.get_vocab().items()
-        self.first_bytes = {i: bytes(byte[c] for c in t) if set(t) <= byte.keys() else t.encode() for t, i in vocabulary}
+        vocabulary = sorted((i, t) for t, i in self.first.get_vocab().items())
+        self.first_bytes = [b""] * (vocabulary[-1][0] + 1)
+        for i, token in vocabulary:
+            self.first_bytes[i] = bytes(byte[c] for c in token) if set(token) <= byte.keys() else token.encode()
         self.second = SentencePieceProcessor(model_proto=model)
         self.width = self.second.get_piece_size()
         pieces = [self.second.id_to_piece(i) for i in range(self.width)]
         self.second_bytes = [
             bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.sizes = [np.array([len(t) for t in table]) for table in (self.first_bytes, self.second_bytes)]
+        self.ids = max(len(self.first_bytes), self.width)
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
         spec = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
         plain = spec.name == "identity" and spec.add_dummy_prefix and not spec.remove_extra_whitespaces
         self.cuts = encoder.cuts and plain and not any(re.search("[^▁]▁", p) for p in pieces)
 
-    def __missing__(self, stretch: str) -> Aligned | None:
-        found = self._aligned(stretch)
-        if len(stretch) <= CACHED_LENGTH:
-            if len(self) >= CACHED:
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def _aligned(self, stretch: str) -> Aligned | None:
-        text = " " + stretch
-        data = text.encode("utf-8", "replace")
-        a, b = self.first.encode(text, add_special_tokens=False), self.second.encode(stretch, return_type="proto").pieces
-        b_ids = [p.id for p in b]
-        a_bytes, b_bytes = [self.first_bytes[i] for i in a.ids], [self.second_bytes[i] for i in b_ids]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return None
-        at = range(len(text) + 1) if len(data) == len(text) else [0, *accumulate(len(c.encode()) for c in text)]
-        a_ends = token_ends([(at[s], at[e]) for s, e in a.offsets], list(map(len, a_bytes)))
-        # The spans leave out the space that is put before the text.
-        b_ends = token_ends([(p.begin + 1, p.end + 1) for p in b], list(map(len, b_bytes)))
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        while i < len(a_ends):
-            links.append(a.ids[i] * self.width + b_ids[j])
-            step = a_ends[i] - b_ends[j]
-            i, j = i + (step <= 0), j + (step >= 0)
-            if step == 0:
-                groups.append(f"{','.join(map(str, a.ids[first_a:i]))}|{','.join(map(str, b_ids[first_b:j]))}")
-                first_a, first_b = i, j
-        return Aligned(";".join(groups), len(a_ends), len(b_ends), len(groups), tuple(links))
-
-    def stretches(self, text: str) -> Iterator[list[str]]:
-        """A text's stretches, in bounded lists."""
-        text = " " + text
-        if not self.cuts:
-            yield [text[1:]]
-            return
+    def pieces(self, text: str) -> Iterator[str]:
+        """Pieces of bounded length, each after a space that no token reaches over."""
         at = 0
         while at < len(text):
-            cut = _CUT.search(text, at + PIECE) if len(text) > at + PIECE else None
+            cut = _CUT.search(text, at + PIECE) if self.cuts and len(text) > at + PIECE else None
             end = cut.start() if cut else len(text)
-            piece = text[at:end]
-            first, *rest = _CUT.split(piece) if _SPACE_LEFT.search(piece) else piece.split(" ")
-            # A first stretch of more than one space is not cut, so it still has its own.
-            yield [first[1:], *rest] if first else rest
-            at = end
+            yield text[at:end]
+            at = end + 1
+
+    def align(self, text: str) -> Alignment | None:
+        """Align the tokens of a space and the text; None if they do not give it back."""
+        data = (" " + text).encode("utf-8", "replace")
+        a, b = self.first.encode(" " + text, add_special_tokens=False), self.second.encode(text, return_type="proto").pieces
+        a_list, b_list = a.ids, [p.id for p in b]
+        if b"".join([self.first_bytes[i] for i in a_list]) != data or b"".join([self.second_bytes[i] for i in b_list]) != data:
+            return None
+        a_ids, b_ids = np.array(a_list), np.array(b_list)
+        spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)
+        if len(data) > len(text) + 1:  # from characters to bytes
+            starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
+            spans = np.append(starts, len(data))[spans]
+        a_ends = token_ends(spans[:, 0], spans[:, 1], self.sizes[0][a_ids])
+        # These spans are in bytes, follow each other and leave out the space that is put before the text.
+        ends = np.fromiter([p.end for p in b], np.int64, len(b_ids)) + 1
+        b_ends = token_ends(np.append(1, ends[:-1]), ends, self.sizes[1][b_ids])
+
+        # Between two neighbouring ends of either kind, one token of each side is linked.
+        cuts = np.union1d(a_ends, b_ends)
+        i, j = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
+        pairs, times = np.unique(a_ids[i] * self.width + b_ids[j], return_counts=True)
+        shared = cuts[(a_ends[i] == cuts) & (b_ends[j] == cuts)]
+        # Ids in the order of groups, the first tokenizer's before the second's, each with the mark after it.
+        place = np.concatenate([2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1])
+        order = np.argsort(place, kind="stable")
+        place = place[order]
+        mark = np.where(np.append(place[1:] != place[:-1], True), 1 + place % 2, 0)
+        written = (mark * self.ids + np.concatenate([a_ids, b_ids])[order]).tolist()
+        groups = "".join([self.written[k] for k in written])[:-1]
+        return Alignment(len(a_ids), len(b_ids), len(shared), len(cuts), groups, pairs, times)
 
 
 @lru_cache(maxsize=1)
@@ -136,19 +131,18 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def align_text(text: str, tokens: Aligner) -> tuple[int, int, int, int, str, Counter]:
-    """Numbers of first and second tokens, groups and links; the groups; and how often each pair is linked."""
-    groups, pairs, sums = [], Counter(), np.zeros(4, np.int64)
-    for stretches in tokens.stretches(text) if text else ():
-        found = [tokens[s] for s in stretches]
-        if None in found:
-            return 0, 0, 0, 0, "", Counter()
-        groups.append(";".join([f.groups for f in found]))
-        for stretch, times in Counter(found).items():
-            sums += (times * stretch.n_a, times * stretch.n_b, times * stretch.n_groups, times * len(stretch.links))
-            for pair in stretch.links:
-                pairs[pair] += times
-    return *sums.tolist(), ";".join(groups), pairs
+def align_text(text: str, tokens: Aligner) -> Alignment:
+    """Align a whole text; no tokens if it is empty or any part of it is not given back."""
+    parts = []
+    for piece in tokens.pieces(text):
+        parts.append(tokens.align(piece))
+        if parts[-1] is None:
+            return Alignment()
+    if len(parts) < 2:
+        return parts[0] if parts else Alignment()
+    pairs, place = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
+    times = np.bincount(place, np.concatenate([p.times for p in parts])).astype(np.int64)
+    return Alignment(*[sum(n) for n in list(zip(*parts, strict=True))[:4]], ";".join([p.groups for p in parts]), pairs, times)
 
 
 def align_tokenizers(docs: DataFrame, *, tokenizer: str, pieces: str, keep: list[str] | None = None) -> DataFrame:
@@ -156,7 +150,7 @@ def align_tokenizers(docs: DataFrame, *, tokenizer: str, pieces: str, keep: list
 
     Both read the text after one more space, without special tokens, whose strings are ordinary text.
     Adds ``n_a``, ``n_b``, ``n_groups``, ``n_links``; ``groups``, each group's ids as ``a1,a2|b1``, joined by
-    ``;``; and the linked id pairs with how often each occurs (``pairs``, ``times``; see ``pair_ids``). Tokens are linked
+    ``;``; and the linked id pairs with how often each occurs (``pairs``, ``times``). Tokens are linked
     if they share a byte. A null or empty text, and one that either tokenizer's tokens do not give back, has no tokens.
     """
     with open(tokenizer, encoding="utf-8") as first, open(pieces, "rb") as second:
@@ -164,14 +158,13 @@ def align_tokenizers(docs: DataFrame, *, tokenizer: str, pieces: str, keep: list
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         tokens = aligner(*files.value)
-        rows = [align_text(t or "", tokens) for t in texts.to_pylist()]
-        *numbers, groups, pairs = zip(*rows, strict=True)
+        rows = [align_text(t.as_py() or "", tokens) for t in texts]
+        *numbers, groups, pairs, times = zip(*rows, strict=True)
         ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
         return [
             *[pa.array(n, pa.int64()) for n in numbers],
             pa.array(groups, pa.string()),
-            pa.ListArray.from_arrays(ends, pa.array([p for c in pairs for p in c], pa.int64())),
-            pa.ListArray.from_arrays(ends, pa.array([n for c in pairs for n in c.values()], pa.int64())),
+            *[pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x), pa.int64())) for x in (pairs, times)],
         ]
 
     return add_columns(docs, compute, FIELDS, keep=keep)

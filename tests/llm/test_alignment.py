@@ -63,12 +63,12 @@ def test_alignment_equals_plain_version(plain, monkeypatch):
         tokens = alignment.Aligner(first.read(), second.read())
     assert tokens.cuts
     for text in ["", " ", "a", " a ", "  a", "a  b", "a▁b", "▁", "ab" * 3000, *texts(500)]:
-        for piece in (3, 500_000):
+        for piece in (3, 200_000):
             monkeypatch.setattr(alignment, "PIECE", piece)
-            n_a, n_b, n_groups, n_links, groups, pairs = alignment.align_text(text, tokens)
+            n_a, n_b, n_groups, n_links, groups, *pairs = alignment.align_text(text, tokens)
             expected = plain(text)
             assert (n_a, n_b, groups) == expected[:3], text
-            assert {divmod(p, tokens.width): n for p, n in pairs.items()} == expected[3]
+            assert {divmod(p, tokens.width): n for p, n in zip(*(x.tolist() for x in pairs), strict=True)} == expected[3]
             assert n_links == sum(expected[3].values()) and n_groups == (groups.count(";") + 1 if groups else 0)
 
 

@@ -28,7 +28,7 @@ def pair_counts(baskets: DataFrame, *, block: int = BLOCK) -> DataFrame:
     cut = baskets.where(F.size("products") > block).select("products", F.explode(starts).alias("i"))
     cut = cut.select("products", "i", F.explode(starts).alias("j")).where("i <= j")
     blocks = cut.select(F.slice("products", F.col("i"), block).alias("left"), F.slice("products", F.col("j"), block).alias("right"))
-    pairs = small.unionByName(blocks.repartition()).select(F.explode("left").alias("a"), "right")
+    pairs = small.unionByName(blocks.repartition("left", "right")).select(F.explode("left").alias("a"), "right")
     return pairs.select("a", F.explode("right").alias("b")).where("a < b").groupBy("a", "b").agg(F.count("*").alias("baskets"))
 
 

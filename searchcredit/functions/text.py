@@ -45,10 +45,8 @@ def parse_epoch_seconds(c: str | Column) -> Column:
     A 13-digit millisecond value is kept as read.
     """
     s = strip_ws(c)
-    value = s.try_cast("bigint")
-    digits = F.length(s) - F.when(s.startswith("-"), 1).otherwise(0)
-    plain = ~s.startswith("+") & (digits >= 1) & (digits <= _MAX_EPOCH_DIGITS)
-    return F.when(value.isNotNull() & plain, value)
+    # A cast alone would also skip control characters and take a plus sign.
+    return F.when(s.rlike(rf"\A-?[0-9]{{1,{_MAX_EPOCH_DIGITS}}}\z"), s.try_cast("bigint"))
 
 
 # Days since 1970-01-01 of 0001-01-01 and 9999-12-31, the range of Spark's DateType.

@@ -19,19 +19,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchcredit.config import scratch_path
+from searchcredit.config import materialize, scratch_path
+from searchcredit.operators import quality as Q
 from searchcredit.operators.report import keyword_revenue_exact, report_lines, revenue_order
 from searchcredit.plans.inputs import ReportInputs, load_inputs
+from searchcredit.plans.quality import SPAN_END, SPAN_START
 from searchcredit.sources.report_file import read_report_file, write_report_file
 from searchcredit.sources.tables import holds_tsv, read_hit_tsv
 
 DEFAULT_REPORT_NAME = "search_revenue"
 
 
-def search_revenue_job(
+def run_report(
     inp: ReportInputs, root: str, run_date: dt.date, report_name: str = DEFAULT_REPORT_NAME, *, preview: int = 20
-) -> str:
-    """Run the report and write its outputs under ``root``; return the report file path."""
+) -> tuple[str, DataFrame]:
+    """Run the report and write its outputs under ``root``; return the report file path and the ordered report."""
     lines, items = report_lines(inp.visitors("referrer", "product_list"), inp.engines, inp.rules)
     malformed = items.where(F.col("is_malformed")).select(
         "purchase_hit_id", "item_no", "product", "search_hit_id"
@@ -40,10 +42,29 @@ def search_revenue_job(
     malformed.write.mode("errorifexists").parquet(
         f"{root.rstrip('/')}/quarantine/{run_date:%Y-%m-%d}_{report_name}/run-{uuid.uuid4().hex[:12]}"
     )
-    ordered = keyword_revenue_exact(lines).orderBy(*revenue_order())
+    ordered = materialize(keyword_revenue_exact(lines)).orderBy(*revenue_order())
     path = write_report_file(ordered, root, run_date, report_name)
-    ordered.select("search_engine_domain", "search_keyword", "revenue").show(preview, truncate=False)
-    return path
+    report = ordered.select("search_engine_domain", "search_keyword", "revenue")
+    report.show(preview, truncate=False)
+    return path, report
+
+
+def search_revenue_job(
+    inp: ReportInputs, root: str, run_date: dt.date, report_name: str = DEFAULT_REPORT_NAME, *, preview: int = 20
+) -> str:
+    """Run the report and write its outputs under ``root``; return the report file path."""
+    return run_report(inp, root, run_date, report_name, preview=preview)[0]
+
+
+def search_revenue_report(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_date: dt.date | None = None
+) -> DataFrame:
+    """The whole report run: malformed credited items set aside, the dated file written, its first rows shown.
+
+    Returns the ordered report. Without ``root``, the outputs go to a fresh folder under ``spark.checkpoint.dir``.
+    """
+    run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
+    return run_report(load_inputs(spark, data_dir), root or scratch_path(spark, "report"), run_date)[1]
 
 
 def write_report(
@@ -87,19 +108,12 @@ def main(argv: list[str] | None = None) -> None:
     print(search_revenue_job(inp, a.root, run_date, a.report_name))
 
 
-if __name__ == "__main__":
-    main()
-
-
 def quarantine_job(
     hits: DataFrame, root: str, run_name: str, span: tuple[dt.date, dt.date] | None = None
 ) -> tuple[str, str]:
     """Split raw hits into a quarantine table (every failed check, with all the
     hit's columns and the check name) and a clean table of hits failing
     nothing; return both paths. Each run writes its own folders."""
-    from searchcredit.operators import quality as Q
-    from searchcredit.plans.quality import SPAN_END, SPAN_START
-
     start, end = span or (SPAN_START, SPAN_END)
     flags = Q.check_flags(hits, start, end)
     base = f"{root.rstrip('/')}/{run_name}-{uuid.uuid4().hex[:12]}"
@@ -107,3 +121,17 @@ def quarantine_job(
     Q.quarantine_rows(flags).write.mode("errorifexists").partitionBy("check_name").parquet(quarantine)
     Q.clean_rows(flags).write.mode("errorifexists").parquet(clean)
     return quarantine, clean
+
+
+def quarantine_hits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the quarantine and clean hits tables, and return one row per (hit, failed check) of the former.
+
+    Without ``root``, they go to a fresh folder under ``spark.checkpoint.dir``.
+    """
+    quarantine, _ = quarantine_job(load_inputs(spark, data_dir).hits, root or scratch_path(spark, "hit-checks"), "hits")
+    schema = "hit_id bigint, source_file string, check_name string"
+    return spark.read.schema(schema).parquet(quarantine).select("hit_id", "check_name", "source_file")
+
+
+if __name__ == "__main__":
+    main()

@@ -61,13 +61,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
     found = asked.join(active, ["host", "month"]).where("__day >= valid_from and (valid_until is null or __day < valid_until)")
     decided = found.groupBy("__host", "__day").agg(
-        F.max(F.struct(F.length("host").alias("size"), "blocked", "host", "valid_from")).alias("by")
+        F.max(F.struct(F.length("host").alias("size"), "blocked", "host", "valid_from")).alias("__by")
     )
     judged = dated.join(decided, ["__host", "__day"], "left")
     return judged.withColumns(
         {
-            "blocked": F.coalesce("by.blocked", F.lit(False)),
-            "listed_host": F.col("by.host"),
-            "listed_since": F.col("by.valid_from"),
+            "blocked": F.coalesce("__by.blocked", F.lit(False)),
+            "listed_host": F.col("__by.host"),
+            "listed_since": F.col("__by.valid_from"),
         }
-    ).drop("__host", "__day", "by")
+    ).drop("__host", "__day", "__by")

@@ -119,3 +119,13 @@ def test_lists_in_force(spark):
     assert Counter((r.page_id, r.blocked) for r in got) == Counter((i, blocked(u, at)) for i, u, at in captures)
     assert not any(r.blocked for r in judge_captures(table, listed.limit(0)).collect())
     assert judge_captures(table.limit(0), listed).count() == 0
+
+
+def test_captures_keep_columns_with_any_name(spark):
+    table = spark.createDataFrame(
+        [("http://a.example/", dt.datetime(2026, 1, 5), 1, 2, 3, 4)],
+        "url string, fetched_at timestamp, by int, host int, month int, valid_from int",
+    )
+    listed = spark.createDataFrame([("example", dt.date(2026, 1, 1), True)], "host string, listed_on date, blocked boolean")
+    [row] = judge_captures(table, listed).collect()
+    assert (row.by, row.host, row.month, row.valid_from, row.blocked, row.listed_host) == (1, 2, 3, 4, True, "example")

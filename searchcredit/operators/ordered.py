@@ -182,3 +182,30 @@ def next_in_order(
     handoff = first.select("visitor", "_b", F.lead("_first").over(by_bucket).alias("_nb"))
     d = d.join(handoff, ["visitor", "_b"], "left").withColumn(out, F.coalesce("_n", "_nb"))
     return _drop_helpers(d, keep_bucket)
+
+
+def nearest_in_order(
+    df: DataFrame, value: Column, before: str, after: str, *, width: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Add ``before`` and ``after``: the nearest non-NULL ``value`` among the visitor's earlier and later rows.
+
+    Unlike the two scans above, rows whose ``value`` is NULL are looked past.
+    """
+    d = _bucketed(df, width).withColumn("_v", value)
+    present = F.when(F.col("_v").isNotNull(), order_key())
+    ends = d.groupBy("visitor", "_b").agg(F.min_by("_v", present).alias("_first"), F.max_by("_v", present).alias("_last"))
+
+    def nearest(column: str, keys: list[str], order: list[Column]) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
+
+    handoff = ends.select(
+        "visitor",
+        "_b",
+        nearest("_last", ["visitor"], [F.col("_b").asc()]).alias("_pb"),
+        nearest("_first", ["visitor"], [F.col("_b").desc()]).alias("_nb"),
+    )
+    d = d.withColumn("_p", nearest("_v", ["visitor", "_b"], _forward()))
+    d = d.withColumn("_n", nearest("_v", ["visitor", "_b"], _backward()))
+    d = d.join(handoff, ["visitor", "_b"], "left")
+    return _drop_helpers(d.withColumn(before, F.coalesce("_p", "_pb")).withColumn(after, F.coalesce("_n", "_nb")), False)

@@ -1,18 +1,21 @@
 """Modelled queries: bot filtering against the model, keyword topics, the
-Markov chain on a worked example, and held-out accuracy of the propensity model."""
+Markov chain against solved chains, and the propensity model on later journeys."""
 
 from __future__ import annotations
 
 import os
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import model
+from searchcredit.operators.markov import CONVERSION, NULL_STATE, START, removal_effects
 from searchcredit.plans import models as M
 
 
@@ -85,18 +88,39 @@ def test_keyword_topics(spark):
     assert topics == ["desk lamp", "desk lamp", "desk lamp", "glass", "<error>", "", "c hub usb"]
 
 
-def test_markov_removal_effects_on_worked_example():
-    # Paths: google -> conversion, bing -> null, google -> bing -> conversion.
-    counts = {
-        (M.START, "google.com"): 2, (M.START, "bing.com"): 1,
-        ("google.com", M.CONVERSION): 1, ("google.com", "bing.com"): 1,
-        ("bing.com", M.NULL_STATE): 1, ("bing.com", M.CONVERSION): 1,
-    }
-    states = ["bing.com", "google.com"]
-    base = M._conversion_probability(counts, states, None)
-    assert base == pytest.approx(2 / 3)
-    assert 1 - M._conversion_probability(counts, states, "google.com") / base == pytest.approx(0.75)
-    assert 1 - M._conversion_probability(counts, states, "bing.com") / base == pytest.approx(0.5)
+def count_transitions(spark, journeys):
+    """Journeys, each the list of its states and whether it converted, as transition counts."""
+    counts = Counter()
+    for states, converted in journeys:
+        path = [START, *states, CONVERSION if converted else NULL_STATE]
+        counts.update(zip(path, path[1:]))
+    return counts, spark.createDataFrame([(*pair, n) for pair, n in counts.items()], "src string, dst string, n long")
+
+
+def test_markov_removal_effects_on_worked_example(spark):
+    journeys = [(["google.com"], True), (["bing.com"], False), (["google.com", "bing.com"], True)]
+    _, transitions = count_transitions(spark, journeys)
+    effects = {r.state: r.effect for r in removal_effects(transitions).collect()}
+    assert effects == pytest.approx({"google.com": 0.75, "bing.com": 0.5})
+
+
+def test_markov_removal_effects_equal_solved_chains(spark):
+    rng = random.Random(6)
+    names = [f"engine{i}.example" for i in range(7)]
+    journeys = [(rng.choices(names, range(1, 8), k=rng.randrange(6)), rng.random() < 0.3) for _ in range(300)]
+    journeys.append((["never.example"], False))
+    counts, transitions = count_transitions(spark, journeys)
+    states = [START, *names, "never.example"]
+
+    def converts(removed):
+        """Chance to convert if the removed state ends every journey that reaches it."""
+        out = {s: sum(n for (a, _), n in counts.items() if a == s) for s in states}
+        share = lambda a, b: 0.0 if removed in (a, b) else counts[a, b] / out[a]
+        inner = np.array([[share(a, b) for b in states] for a in states])
+        return np.linalg.solve(np.eye(len(states)) - inner, [share(a, CONVERSION) for a in states])[0]
+
+    expected = {s: 1 - converts(s) / converts(None) for s in states[1:]}
+    assert {r.state: r.effect for r in removal_effects(transitions).collect()} == pytest.approx(expected, abs=1e-10)
 
 
 def test_markov_shares_sum_to_one(spark, data_root):
@@ -104,13 +128,12 @@ def test_markov_shares_sum_to_one(spark, data_root):
     assert rows and sum(r.share for r in rows) == pytest.approx(1.0)
 
 
-def test_propensity_beats_chance_on_held_out_journeys(spark, data_root):
+def test_propensity_beats_chance_on_later_journeys(spark, data_root):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
-    data = M.propensity_inputs(spark, os.path.join(data_root, "sf0.01")).cache()
-    train, test = data.randomSplit([0.7, 0.3], seed=7)
-    fitted = M.fit_propensity(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        fitted.transform(test)
-    )
-    assert auc > 0.7
+    data_dir = os.path.join(data_root, "sf0.01")
+    later = M.latest_time(spark, data_dir) - M.HORIZON_SECONDS
+    fitted = M.fit_propensity(M.propensity_inputs(spark, data_dir, later - M.HORIZON_SECONDS))
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    auc = evaluator.evaluate(fitted.transform(M.propensity_inputs(spark, data_dir, later)))
+    assert auc > 0.6, auc

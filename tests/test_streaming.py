@@ -4,7 +4,9 @@ continuous report, hourly counts and clean landing, against worked-out results."
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
+from decimal import Decimal
 
 import pytest
 
@@ -78,6 +80,54 @@ def test_per_file_reports_and_restart(spark, scratch_dir):
     assert cum == {("google.com", "tent"): (22.0, 2), ("bing.com", "lamp"): (0.0, 1)}
 
 
+def file_reports(spark, rows):
+    return spark.createDataFrame([(d, k, None if v is None else Decimal(v), f) for d, k, v, f in rows], A.FILE_REPORTS)
+
+
+def test_a_merge_changes_only_what_its_file_changes(spark, scratch_dir):
+    reports, merged = os.path.join(scratch_dir, "reports"), os.path.join(scratch_dir, "merged")
+
+    def merge(rows, batch):
+        A.merge_reports(file_reports(spark, rows), reports, merged, os.path.join(scratch_dir, f"merge-{batch}"))
+        return {tuple(r[:2]): (float(r[2]), r[3]) for r in A.read_merged_report(spark, merged).collect()}
+
+    def stored():
+        return {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{merged}/bucket=*/*.parquet")}
+
+    first = [("google.com", f"word {i}", i, FILE1) for i in range(20)]
+    total = merge(first, 0)
+    assert total == {("google.com", f"word {i}"): (float(i), 1) for i in range(20)}
+    before = stored()
+    # A replay changes no file of the table.
+    assert merge(first, 1) == total and stored() == before
+    # Another file with one of the keywords leaves all but that keyword's bucket alone.
+    assert merge([("google.com", "word 3", 4, FILE2)], 2) == total | {("google.com", "word 3"): (7.0, 2)}
+    assert len(before.keys() - stored().keys()) == 1
+    # Handled again without any search, a file gives nothing any more.
+    assert merge([(None, None, None, FILE1)], 3) == {("google.com", "word 3"): (4.0, 1)}
+    assert A.read_file_reports(spark, reports).count() == 1
+
+
+def test_a_merge_cut_short_is_completed(spark, scratch_dir, monkeypatch):
+    reports, merged, staging = (os.path.join(scratch_dir, x) for x in ("reports", "merged", "merge-0"))
+    rows = file_reports(spark, [("google.com", "tent", 5, FILE1), ("bing.com", "lamp", 0, FILE1)])
+    place = A.dynamic_overwrite
+
+    def stop(df, path, *partitions):
+        if path == reports:
+            raise RuntimeError("stopped")
+        place(df, path, *partitions)
+
+    monkeypatch.setattr(A, "dynamic_overwrite", stop)
+    with pytest.raises(RuntimeError):
+        A.merge_reports(rows, reports, merged, staging)
+    monkeypatch.undo()
+    for _ in range(2):
+        A.merge_reports(rows, reports, merged, staging)
+        got = {tuple(r) for r in A.read_merged_report(spark, merged).collect()}
+        assert got == {("google.com", "tent", 5, 1), ("bing.com", "lamp", 0, 1)}
+
+
 def test_continuous_report_spans_files(spark, scratch_dir):
     engines, rules = lookups(spark)
     landing, state, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "state", "ckpt"))

@@ -4,8 +4,9 @@ Each block of training documents is one shard. Its words are numbered by the
 benchmark's vocabulary, and the starts from which enough known words follow are
 sorted into a word-level suffix array (other suffixes cannot match). Every
 benchmark suffix is then looked up by binary search, which gives the range of
-places where its first ``window`` words occur verbatim; overlapping places on
-one diagonal join up into the longest verbatim matches.
+places where its first ``window`` words occur verbatim. Places that follow each other
+in text and item are one longer match, of which only the first and the last place are
+listed: words that repeat many times would otherwise give every pair of places.
 """
 
 from __future__ import annotations
@@ -81,14 +82,14 @@ def _suffix_array(words: np.ndarray, word_end: np.ndarray, shortest: int, window
     return start[order], first[order]
 
 
-def _search(keys: np.ndarray, bench: Benchmark, upper: bool) -> np.ndarray:
+def _search(keys: np.ndarray, suffixes: np.ndarray, lengths: np.ndarray, upper: bool) -> np.ndarray:
     """For every benchmark suffix, binary-search the sorted keys for the first one
     that is not before it (upper: that is after all that start with it)."""
-    lo, hi = np.zeros(len(bench.item), np.int64), np.full(len(bench.item), len(keys))
-    ignored = np.arange(keys.shape[1]) >= bench.lengths[:, None]
+    lo, hi = np.zeros(len(lengths), np.int64), np.full(len(lengths), len(keys))
+    ignored = np.arange(keys.shape[1]) >= lengths[:, None]
     while (open_ := lo < hi).any():
         mid = (lo + hi) // 2
-        differs = keys[np.minimum(mid, len(keys) - 1)] - bench.suffixes
+        differs = keys[np.minimum(mid, len(keys) - 1)] - suffixes
         differs[ignored] = 0
         sign = differs[np.arange(len(mid)), (differs != 0).argmax(axis=1)]
         right = open_ & ((sign <= 0) if upper else (sign < 0))
@@ -96,6 +97,38 @@ def _search(keys: np.ndarray, bench: Benchmark, upper: bool) -> np.ndarray:
     return lo
 
 
+def _covered(starts: np.ndarray, lo: np.ndarray, hi: np.ndarray, lengths: np.ndarray, n_words: int) -> np.ndarray:
+    """Which words lie in a passage, if suffixes with these lengths occur at starts[lo:hi]."""
+    cover = np.zeros(n_words + 1, np.int64)
+    for length in np.unique(lengths):
+        some = lengths == length
+        found = np.zeros(len(starts) + 1, np.int64)
+        np.add.at(found, lo[some], 1)
+        np.add.at(found, hi[some], -1)
+        place = starts[np.cumsum(found[:-1]) > 0]
+        cover[place] += 1
+        cover[place + length] -= 1
+    return np.cumsum(cover[:-1]) > 0
+
+
+def _match_ends(
+    starts: np.ndarray, window: np.ndarray, beside: np.ndarray, lo: np.ndarray, hi: np.ndarray, suffix_beside: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (suffix, place) of equal words whose neighbours on one side do not match each other.
+
+    ``window`` numbers the words at each of the sorted ``starts``, and ``beside`` those one place further to that
+    side; ``suffix_beside`` is the same for the suffixes, which occur at starts[lo:hi].
+    """
+    order = np.lexsort((beside, window))
+    key = window[order] * (len(starts) + 2) + beside[order] + 2
+    same = lo * (len(starts) + 2) + suffix_beside + 2
+    skip, resume = np.searchsorted(key, same), np.searchsorted(key, same, side="right")
+    alone = suffix_beside < 0
+    skip, resume = np.where(alone, lo, skip), np.where(alone, lo, resume)
+    suffix = np.concatenate([np.repeat(np.arange(len(lo)), skip - lo), np.repeat(np.arange(len(lo)), hi - resume)])
+    return suffix, starts[order[np.concatenate([spread(lo, skip - lo), spread(resume, hi - resume)])]]
+
+
 def match_block(block: Block, bench: Benchmark) -> tuple[np.ndarray, np.ndarray, list, list]:
     """Words, hit words, matched items and the longest match of each document."""
     block = _folded(block)
@@ -109,34 +142,42 @@ def match_block(block: Block, bench: Benchmark) -> tuple[np.ndarray, np.ndarray,
     words = np.where(bench.vocabulary[at] == hashes, at + 1, 0).astype(np.int32)
     doc = np.repeat(np.arange(n_docs), n_words)
     starts, keys = _suffix_array(words, bounds[1:][doc], int(bench.lengths.min()), bench.suffixes.shape[1])
-    if not len(starts):
+    # Only suffixes that begin with a word of this block can occur in it.
+    here = np.zeros(len(bench.vocabulary) + 1, bool)
+    here[keys[:, 0]] = True
+    suffix = np.flatnonzero(here[bench.suffixes[:, 0]])
+    lo, hi = (_search(keys, bench.suffixes[suffix], bench.lengths[suffix], upper) for upper in (False, True))
+    suffix, lo, hi = suffix[hi > lo], lo[hi > lo], hi[hi > lo]
+    if not len(suffix):
         return n_words, hit, items, longest
-    lo, hi = _search(keys, bench, False), _search(keys, bench, True)
-    suffix = np.repeat(np.arange(len(lo)), hi - lo)
-    place, length = starts[spread(lo, hi - lo)], bench.lengths[suffix]
-    if not len(place):
-        return n_words, hit, items, longest
-    cover = np.zeros(len(words) + 1, np.int64)
-    np.add.at(cover, place, 1)
-    np.add.at(cover, place + length, -1)
-    covered = np.append(0, np.cumsum(np.cumsum(cover[:-1]) > 0))
+    covered = np.append(0, np.cumsum(_covered(starts, lo, hi, bench.lengths[suffix], len(words))))
     hit = covered[bounds[1:]] - covered[bounds[:-1]]
-    # Places of one item that follow each other on a diagonal are one longer match.
-    item, diagonal = bench.item[suffix], place - bench.offset[suffix]
-    order = np.lexsort((place, diagonal, item, doc[place]))
-    item, diagonal, place, length = item[order], diagonal[order], place[order], length[order]
-    owner = doc[place]
-    new = np.ones(len(place), bool)
-    new[1:] = (np.diff(owner) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) != 0) | (np.diff(place) != 1)
-    head = np.flatnonzero(new)
-    tail = np.append(head[1:], len(new)) - 1
-    size = place[tail] + length[tail] - place[head]
-    for i in np.lexsort((place[head], -size, owner[head])):
-        h, d = head[i], owner[head[i]]
-        name = bench.names[item[h]]
-        if longest[d] is None:
-            longest[d] = (name, int(size[i]), int(place[h] - bounds[d]), int(place[h] - diagonal[h]))
-        items[d].append(name)
+
+    # Equal windows have one number: the first place in the sorted keys that has them.
+    new = np.append(True, (keys[1:] != keys[:-1]).any(axis=1))
+    window = np.maximum.accumulate(np.where(new, np.arange(len(keys)), 0))
+    at_word = np.full(len(words) + 2, -1)
+    at_word[starts + 1] = window
+    of_suffix = np.full(len(bench.item) + 2, -2)
+    of_suffix[suffix + 1] = lo
+    owner, source = np.concatenate([[-1], doc, [-1]]), np.concatenate([[-1], bench.item, [-1]])
+    ends = []
+    for side in (0, 2):
+        beside = np.where(owner[starts + side] == doc[starts], at_word[starts + side], -1)
+        suffix_beside = np.where(source[suffix + side] == bench.item[suffix], of_suffix[suffix + side], -2)
+        which, place = _match_ends(starts, window, beside, lo, hi, suffix_beside)
+        which = suffix[which]
+        item, diagonal = bench.item[which], place - bench.offset[which]
+        order = np.lexsort((place, diagonal, item, doc[place]))
+        ends.append((item[order], diagonal[order], place[order], bench.lengths[which][order]))
+    (item, diagonal, head, _), (_, _, tail, length) = ends
+    size, owner = tail + length - head, doc[head]
+    best = np.lexsort((head, -size, owner))
+    for i in best[np.append(True, np.diff(owner[best]) != 0)]:
+        d = owner[i]
+        longest[d] = (bench.names[item[i]], int(size[i]), int(head[i] - bounds[d]), int(head[i] - diagonal[i]))
+    for d, i in np.unique(np.stack([owner, item]), axis=1).T:
+        items[d].append(bench.names[i])
     return n_words, hit, [sorted(set(x)) for x in items], longest
 
 

@@ -287,7 +287,10 @@ def _with_chosen(docs: DataFrame, keep: list[str], choice: Column) -> DataFrame:
     placed = placed.select(*keep, "node", F.coalesce("component", "node").alias("component"))
     least = placed.groupBy("component").agg(choice.alias("chosen"))
     by_node = placed.select("node", "component").distinct().join(least, "component").select("node", "chosen")
-    return all_docs.join(by_node, "node", "left").select(*keep, "n", "chosen")
+    # Documents that share no shingle have no node: most of a corpus, which a join would send to one task.
+    alone = F.lit(None).cast(by_node.schema["chosen"].dataType).alias("chosen")
+    others = all_docs.where("node is null").select(*keep, "n", alone)
+    return joined.join(by_node, "node").select(*keep, "n", "chosen").unionAll(others)
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:

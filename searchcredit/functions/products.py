@@ -79,8 +79,9 @@ def item_revenue_or_zero(item: str | Column) -> Column:
     return F.coalesce(F.transform(both, lambda x: exact_product(x.q, x.p))[0], F.lit(0).cast(REVENUE_TYPE))
 
 
-# Accumulator type when summing item revenue inside one product list.
-LIST_TOTAL_TYPE = REVENUE_TYPE
+# Accumulator type when summing item revenue inside one product list. One digit less than
+# the widest decimal, since adding two of the widest rounds their last place.
+LIST_TOTAL_TYPE = "decimal(37,18)"
 
 
 def list_items(product_list: str | Column) -> Column:
@@ -96,8 +97,8 @@ def list_revenue(product_list: str | Column) -> Column:
     return F.aggregate(
         list_items(product_list),
         F.lit(0).cast(LIST_TOTAL_TYPE),
-        lambda acc, x: (acc + item_revenue_or_zero(x)).cast(LIST_TOTAL_TYPE),
-    )
+        lambda acc, x: (acc + item_revenue_or_zero(x).cast(LIST_TOTAL_TYPE)).cast(LIST_TOTAL_TYPE),
+    ).cast(REVENUE_TYPE)
 
 
 def list_malformed_items(product_list: str | Column) -> Column:

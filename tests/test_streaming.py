@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 
 from searchcredit.streaming import arrivals as A
+from searchcredit.streaming.running_report import continuous_revenue_report
 
 ENGINES = [("google.com", "q"), ("bing.com", "q"), ("yahoo.com", "p")]
 RULES = ["com", "au", "com.au"]
@@ -133,10 +134,10 @@ def test_continuous_report_spans_files(spark, scratch_dir):
     landing, state, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "state", "ckpt"))
     # Files arrive out of time order: the late file holds an earlier search.
     land(spark, [r for r in ROWS if r[1] == FILE2], landing)
-    A.continuous_revenue_report(spark, landing, engines, rules, state, ckpt, buckets=4)
+    continuous_revenue_report(spark, landing, engines, rules, state, ckpt)
     land(spark, [r for r in ROWS if r[1] != FILE2], landing)
-    A.continuous_revenue_report(spark, landing, engines, rules, state, ckpt, buckets=4)
-    A.continuous_revenue_report(spark, landing, engines, rules, state, ckpt, buckets=4)
+    continuous_revenue_report(spark, landing, engines, rules, state, ckpt)
+    continuous_revenue_report(spark, landing, engines, rules, state, ckpt)
     got = {tuple(r[:2]): float(r[2]) for r in spark.read.parquet(f"{state}/report").collect()}
     # Across files: 10.0.0.1 searches at 1000 (twice: hits 1 and 7) and buys
     # at 1010, so the later of the two tied-time searches (hit 7) earns 20;

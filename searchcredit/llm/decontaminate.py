@@ -15,17 +15,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchcredit.config import written
 from searchcredit.llm.blocks import Block, add_columns, alphanumeric_bytes, byte_blocks, fold_ascii, spread
 
 WINDOW = 10
-#: The benchmark is held by every task; a larger one must be passed in parts.
-MAX_BENCHMARK_BYTES = 64_000_000
+#: Benchmark text that is held by every task at once; a larger benchmark is searched in parts.
+MAX_BENCHMARK_BYTES = 32_000_000
 
 FIELDS = """n_words long, n_hit long, items array<string>,
-    longest struct<item_id: string, n_words: int, doc_word: int, item_word: int>"""
+    longest struct<item_id: string, n_words: int, doc_word: int, item_word: int>,
+    passages array<struct<first: long, after: long>>"""
 
 
 def _folded(block: Block) -> Block:
@@ -44,13 +46,25 @@ class Benchmark:
     names: list[str]
 
 
-def index_benchmark(benchmark: DataFrame, window: int = WINDOW) -> Benchmark:
-    """Read the benchmark (checked to be small) into the form that tasks search with."""
+def benchmark_parts(benchmark: DataFrame, max_bytes: int = MAX_BENCHMARK_BYTES) -> list[DataFrame]:
+    """The benchmark's items in parts that have at most ``max_bytes`` of text besides their longest item."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes, over {MAX_BENCHMARK_BYTES}; pass it in parts")
-    rows = items.collect()
+    if size <= max_bytes:
+        return [items]
+    items, n_parts = items.distinct(), 2 * -(-size // max_bytes)
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+        length = F.octet_length("text")
+        besides = items.groupBy(part.alias("part")).agg((F.sum(length) - F.max(length)).alias("bytes"))
+        if (besides.agg(F.max("bytes")).first()[0] or 0) <= max_bytes:
+            return [items.where(part == i) for i in range(n_parts)]
+        n_parts *= 2
+
+
+def index_benchmark(items: DataFrame, window: int = WINDOW) -> Benchmark:
+    """Read one of the ``benchmark_parts`` into the form that tasks search with."""
+    rows = items.select(F.col("item_id").cast("string"), "text").where("text is not null").collect()
     hashes, bounds = [np.zeros(0, np.uint64)], [0]
     for block in byte_blocks(pa.array([r.text for r in rows], pa.string())):
         block = _folded(block)
@@ -129,14 +143,25 @@ def _match_ends(
     return suffix, starts[order[np.concatenate([spread(lo, skip - lo), spread(resume, hi - resume)])]]
 
 
-def match_block(block: Block, bench: Benchmark) -> tuple[np.ndarray, np.ndarray, list, list]:
-    """Words, hit words, matched items and the longest match of each document."""
+def _passages(hit: np.ndarray, doc: np.ndarray, bounds: np.ndarray) -> list[list[dict]]:
+    """The runs of hit words of each document."""
+    same = np.concatenate([[False], hit[1:] & hit[:-1] & (doc[1:] == doc[:-1]), [False]])
+    first, last = np.flatnonzero(hit & ~same[:-1]), np.flatnonzero(hit & ~same[1:])
+    runs = [[] for _ in range(len(bounds) - 1)]
+    for d, i, j in zip(doc[first].tolist(), first - bounds[doc[first]], last - bounds[doc[last]], strict=True):
+        runs[d].append({"first": int(i), "after": int(j) + 1})
+    return runs
+
+
+def match_block(block: Block, bench: Benchmark) -> tuple[np.ndarray, np.ndarray, list, list, list]:
+    """Words, hit words, matched items, the longest match and the passages of each document."""
     block = _folded(block)
     start, end, bounds = block.words(alphanumeric_bytes())
     n_docs, n_words = len(bounds) - 1, np.diff(bounds)
     items, longest, hit = [[] for _ in range(n_docs)], [None] * n_docs, np.zeros(n_docs, np.int64)
+    passages = [[] for _ in range(n_docs)]
     if not len(bench.item) or not len(start):
-        return n_words, hit, items, longest
+        return n_words, hit, items, longest, passages
     hashes = block.hashes(start, end)
     at = np.minimum(np.searchsorted(bench.vocabulary, hashes), len(bench.vocabulary) - 1)
     words = np.where(bench.vocabulary[at] == hashes, at + 1, 0).astype(np.int32)
@@ -149,8 +174,10 @@ def match_block(block: Block, bench: Benchmark) -> tuple[np.ndarray, np.ndarray,
     lo, hi = (_search(keys, bench.suffixes[suffix], bench.lengths[suffix], upper) for upper in (False, True))
     suffix, lo, hi = suffix[hi > lo], lo[hi > lo], hi[hi > lo]
     if not len(suffix):
-        return n_words, hit, items, longest
-    covered = np.append(0, np.cumsum(_covered(starts, lo, hi, bench.lengths[suffix], len(words))))
+        return n_words, hit, items, longest, passages
+    in_passage = _covered(starts, lo, hi, bench.lengths[suffix], len(words))
+    passages = _passages(in_passage, doc, bounds)
+    covered = np.append(0, np.cumsum(in_passage))
     hit = covered[bounds[1:]] - covered[bounds[:-1]]
 
     # Equal windows have one number: the first place in the sorted keys that has them.
@@ -178,7 +205,42 @@ def match_block(block: Block, bench: Benchmark) -> tuple[np.ndarray, np.ndarray,
         longest[d] = (bench.names[item[i]], int(size[i]), int(head[i] - bounds[d]), int(head[i] - diagonal[i]))
     for d, i in np.unique(np.stack([owner, item]), axis=1).T:
         items[d].append(bench.names[i])
-    return n_words, hit, [sorted(set(x)) for x in items], longest
+    return n_words, hit, [sorted(set(x)) for x in items], longest, passages
+
+
+def _marked(docs: DataFrame, items: DataFrame, window: int, keep: list[str] | None, prefix: str) -> DataFrame:
+    """``docs`` with FIELDS for the items of one part of the benchmark."""
+    bench = docs.sparkSession.sparkContext.broadcast(index_benchmark(items, window))
+    kind = pa.struct(
+        [("item_id", pa.string()), ("n_words", pa.int32()), ("doc_word", pa.int32()), ("item_word", pa.int32())]
+    )
+    run = pa.struct([("first", pa.int64()), ("after", pa.int64())])
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        parts = [match_block(b, bench.value) for b in byte_blocks(texts)]
+        found = [x and dict(zip(kind.names, x, strict=True)) for p in parts for x in p[3]]
+        return [
+            pa.array(np.concatenate([p[0] for p in parts]), pa.int64()),
+            pa.array(np.concatenate([p[1] for p in parts]), pa.int64()),
+            pa.array([x for p in parts for x in p[2]], pa.list_(pa.string())),
+            pa.array(found, kind),
+            pa.array([x for p in parts for x in p[4]], pa.list_(run)),
+        ]
+
+    return add_columns(docs, compute, FIELDS, keep=keep, prefix=prefix)
+
+
+def _united(runs: Column) -> Column:
+    """Sorted runs of words with those that touch or overlap made one."""
+
+    def add(done: Column, run: Column) -> Column:
+        last = F.element_at(done, -1)
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["after"], run["after"]).alias("after"))
+        joined = F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+        return F.when(run["first"] <= last["after"], joined).otherwise(F.concat(done, F.array(run)))
+
+    runs = F.array_sort(runs)
+    return F.when(F.size(runs) > 0, F.aggregate(runs, F.slice(runs, 1, 1), add)).otherwise(runs)
 
 
 def benchmark_matches(
@@ -188,34 +250,44 @@ def benchmark_matches(
     window: int = WINDOW,
     keep: list[str] | None = None,
     prefix: str = "",
+    max_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Mark benchmark passages in the whole text of every document.
 
     Words are runs of ASCII letters (in lower case), ASCII digits and non-ASCII
     characters. A passage is ``window`` consecutive words of an item, or a whole
     item of fewer words. Adds ``n_words``, ``n_hit`` (words inside any passage),
-    ``items`` (sorted ids of the items with passages) and ``longest`` (the longest
-    verbatim match: item, length, and its first word in document and item).
+    ``items`` (sorted ids of the items with passages), ``longest`` (the longest
+    verbatim match: item, length, and its first word in document and item) and ``passages``
+    (runs of hit words: the first, and the one after the last, from 0).
 
     A null or wordless text has no words and no hits. Null and wordless items match
     nothing; an item without an id is named ''. Repeated rows are each marked.
-    """
-    bench = docs.sparkSession.sparkContext.broadcast(index_benchmark(benchmark, window))
-    kind = pa.struct(
-        [("item_id", pa.string()), ("n_words", pa.int32()), ("doc_word", pa.int32()), ("item_word", pa.int32())]
-    )
 
-    def compute(texts: pa.Array) -> list[pa.Array]:
-        parts = [match_block(b, bench.value) for b in byte_blocks(texts)]
-        found = [x and dict(zip(kind.names, x, strict=True)) for p in parts for x in p[3]]
-        return [
-            pa.array(np.concatenate([p[0] for p in parts]), pa.int64()),
-            pa.array(np.concatenate([p[1] for p in parts]), pa.int64()),
-            pa.array([x for p in parts for x in p[2]], pa.list_(pa.string())),
-            pa.array(found, kind),
-        ]
-
-    return add_columns(docs, compute, FIELDS, keep=keep, prefix=prefix)
+    A benchmark with more than ``max_bytes`` of text is searched part by part, with the same result. The
+    documents are then written to the checkpoint folder once for each part.
+    """
+    parts = benchmark_parts(benchmark, max_bytes)
+    if len(parts) == 1:
+        return _marked(docs, parts[0], window, keep, prefix)
+    found = docs
+    for i, items in enumerate(parts):
+        found = written(_marked(found, items, window, None, f"__part{i}_"), "benchmark-part")
+
+    def each(name: str) -> Column:
+        return F.array(*[F.col(f"__part{i}_{name}") for i in range(len(parts))])
+
+    ranked = F.transform(F.array_compact(each("longest")), lambda m: F.struct(m["n_words"], -m["doc_word"], m.alias("match")))
+    passages = _united(F.flatten(each("passages")))
+    added = {
+        "n_words": F.col("__part0_n_words"),
+        "n_hit": F.aggregate(passages, F.lit(0).cast("long"), lambda n, run: n + run["after"] - run["first"]),
+        "items": F.array_sort(F.array_distinct(F.flatten(each("items")))),
+        "longest": F.array_max(ranked)["match"],
+        "passages": passages,
+    }
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in {prefix + name for name in added}]
+    return found.select(*kept, *[column.alias(prefix + name) for name, column in added.items()])
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = WINDOW) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searchcredit.llm.elias_fano import EliasFano, encode
-from searchcredit.llm.tokenizing import encoder
+from searchcredit.llm.tokenizing import Encoder
 
 #: A segment is closed at so many bytes of ids; a longer document is a segment of its own.
 SEGMENT_BYTES = 4_000_000
@@ -46,7 +46,8 @@ def write_token_table(docs: DataFrame, path: str, *, tokenizer: str, end_id: int
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        enc, part = encoder(definition.value), TaskContext.get().partitionId()
+        # Each task has its own encoder, so that worker processes keep no words for later stages.
+        enc, part = Encoder(definition.value), TaskContext.get().partitionId()
         end = enc.pack([end_id])
         texts, doc_ids, size, segment, start = [], [], 0, 0, 0
 

@@ -1,20 +1,18 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Both tokenizers report which part of a text each token covers: the tokenizers library
-in characters, sentencepiece in bytes of its proto's spans. These are coarse cuts: parts of
-a character split over several tokens share its span, and byte-fallback tokens have
-none of their own. There the tokens' decoded bytes tell where each one ends.
+Places where tokens of both end cut a text into groups. If the tokens of both give a text back byte by
+byte, their decoded bytes tell where each one ends.
 
-Places where tokens of both end cut a text into groups. No token of either reaches from one word
-over the space into the next, so long texts can be aligned piece by piece.
+No token of either reaches from one word over the space into the next. So texts are cut at such spaces, the
+distinct stretches between them are aligned once, many at a time, and a text's alignment is put together from theirs.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -24,31 +22,21 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from searchcredit.config import written
-from searchcredit.llm.blocks import add_columns
+from searchcredit.llm.blocks import add_columns, spread
 from searchcredit.llm.tokenizing import Encoder
 
-#: Long texts are aligned in pieces of about so many characters.
+#: Texts are aligned in blocks of about so many characters, and longer texts in pieces.
 PIECE = 200_000
+#: Distinct stretches that a worker process keeps, and links of theirs for each.
+KNOWN, KNOWN_LINKS = 200_000, 8
 #: Pairs of ids with more than this share of all links are known to every task: 1 / FREQUENT pairs at most.
 FREQUENT = 4e-6
 
 _CUT = re.compile(r"(?<! ) (?=\S)")
+_SPACE_RUN = re.compile(r"^ | \s| $")
 FIELDS = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>"
 
 
-def token_ends(begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The byte at which each token ends, from the bytes of the characters that it touches and its own size.
-
-    A span's end is a sure cut unless the span is empty or the next token starts before
-    it. From the last sure cut on, the sizes of the tokens tell where they end.
-    """
-    sure = ends > begins
-    sure[:-1] &= begins[1:] >= ends[:-1]
-    counted = np.cumsum(sizes)
-    last = np.maximum.accumulate(np.where(sure, np.arange(len(ends)), -1))
-    return counted + np.where(last >= 0, (ends - counted)[last], 0)
-
-
 class Alignment(NamedTuple):
     """Aligned tokens; a pair is the first tokenizer's id times ``Aligner.width`` plus the second's."""
 
@@ -61,13 +49,22 @@ class Alignment(NamedTuple):
     times: np.ndarray = np.zeros(0, np.int64)
 
 
+def _room(table: np.ndarray, size: int) -> np.ndarray:
+    """The table with room for so many entries in its last dimension."""
+    if size <= table.shape[-1]:
+        return table
+    larger = np.zeros((*table.shape[:-1], 2 * size), table.dtype)
+    larger[..., : table.shape[-1]] = table
+    return larger
+
+
 class Aligner:
-    """Two tokenizers and the bytes of their tokens."""
+    """Two tokenizers, the bytes of their tokens, and the stretches aligned so far."""
 
     def __init__(self, definition: str, model: bytes):
-        encoder = Encoder(definition)
-        self.first, byte = encoder.tokenizer, {letter: b for b, letter in encoder.letters.items()}
-        vocabulary = sorted((i, t) for t, i in self.first.get_vocab().items())
+        self.first = Encoder(definition)
+        byte = {letter: b for b, letter in self.first.letters.items()}
+        vocabulary = sorted((i, t) for t, i in self.first.tokenizer.get_vocab().items())
         self.first_bytes = [b""] * (vocabulary[-1][0] + 1)
         for i, token in vocabulary:
             self.first_bytes[i] = bytes(byte[c] for c in token) if set(token) <= byte.keys() else token.encode()
@@ -79,10 +76,18 @@ class Aligner:
         ]
         self.sizes = [np.array([len(t) for t in table]) for table in (self.first_bytes, self.second_bytes)]
         self.ids = max(len(self.first_bytes), self.width)
-        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.ids)]
+        self.written = [f"{i}{mark}" for mark in ",|;\n" for i in range(self.ids)]
         spec = sentencepiece_model_pb2.ModelProto.FromString(model).normalizer_spec
         plain = spec.name == "identity" and spec.add_dummy_prefix and not spec.remove_extra_whitespaces
-        self.cuts = encoder.cuts and plain and not any(re.search("[^▁]▁", p) for p in pieces)
+        self.cuts = self.first.cuts and plain and not any(re.search("[^▁]▁", p) for p in pieces)
+        self.forget()
+
+    def forget(self) -> None:
+        """Begin with no known stretches."""
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []
+        # By stretch: tokens of both, groups, links, and where its links start in ``pairs``.
+        self.numbers, self.pairs, self.n_pairs = np.zeros((5, 0), np.int64), np.zeros(0, np.int64), 0
 
     def pieces(self, text: str) -> Iterator[str]:
         """Pieces of bounded length, each after a space that no token reaches over."""
@@ -93,36 +98,102 @@ class Aligner:
             yield text[at:end]
             at = end + 1
 
-    def align(self, text: str) -> Alignment | None:
-        """Align the tokens of a space and the text; None if they do not give it back."""
-        data = (" " + text).encode("utf-8", "replace")
-        a, b = self.first.encode(" " + text, add_special_tokens=False), self.second.encode(text, return_type="proto").pieces
-        a_list, b_list = a.ids, [p.id for p in b]
-        if b"".join([self.first_bytes[i] for i in a_list]) != data or b"".join([self.second_bytes[i] for i in b_list]) != data:
-            return None
-        a_ids, b_ids = np.array(a_list), np.array(b_list)
-        spans = np.fromiter(chain.from_iterable(a.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)
-        if len(data) > len(text) + 1:  # from characters to bytes
-            starts = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)
-            spans = np.append(starts, len(data))[spans]
-        a_ends = token_ends(spans[:, 0], spans[:, 1], self.sizes[0][a_ids])
-        # These spans are in bytes, follow each other and leave out the space that is put before the text.
-        ends = np.fromiter([p.end for p in b], np.int64, len(b_ids)) + 1
-        b_ends = token_ends(np.append(1, ends[:-1]), ends, self.sizes[1][b_ids])
-
+    def stretches(self, piece: str) -> list[str]:
+        """What stands between the spaces that no token reaches over, the one before the piece included."""
+        if not self.cuts:
+            return [piece]
+        if not _SPACE_RUN.search(piece):
+            return piece.split(" ")
+        first, *rest = _CUT.split(" " + piece)
+        return [first[1:], *rest] if first else rest
+
+    def learn(self, stretches: list[str]) -> None:
+        """Align stretches, each after a space. One that either tokenizer's tokens do not give back has no tokens."""
+        data = [(" " + s).encode("utf-8", "replace") for s in stretches]
+        packed = [self.first.after_space(s) for s in stretches]
+        a = np.frombuffer(b"".join(packed), f"<u{self.first.width}").astype(np.int64)
+        n_a = np.array(list(map(len, packed))) // self.first.width
+        second = self.second.encode(stretches, num_threads=1)
+        b, n_b = np.array(list(chain.from_iterable(second)), np.int64), np.array(list(map(len, second)))
+        size = np.array(list(map(len, data)))
+        good = self.given(data, size, a, n_a, 0) & self.given(data, size, b, n_b, 1)
+        a, b = a[np.repeat(good, n_a)], b[np.repeat(good, n_b)]
+        numbers = np.zeros((5, len(data)), np.int64)
+        numbers[0], numbers[1] = n_a * good, n_b * good
+        groups, pairs = np.full(len(data), "", object), np.zeros(0, np.int64)
+        if good.any():
+            groups[good], numbers[2, good], numbers[3, good], pairs = self.link(a, b, np.cumsum(size[good]))
+        numbers[4] = self.n_pairs + np.cumsum(numbers[3]) - numbers[3]
+
+        n, self.n_pairs = len(self.known), self.n_pairs + len(pairs)
+        self.numbers, self.pairs = _room(self.numbers, n + len(data)), _room(self.pairs, self.n_pairs)
+        self.numbers[:, n : n + len(data)], self.pairs[self.n_pairs - len(pairs) : self.n_pairs] = numbers, pairs
+        self.groups += groups.tolist()
+        self.known.update(zip(stretches, range(n, n + len(data)), strict=True))
+
+    def given(self, data: list[bytes], size: np.ndarray, ids: np.ndarray, n: np.ndarray, side: int) -> np.ndarray:
+        """Which stretches the tokens of one side give back."""
+        table = (self.first_bytes, self.second_bytes)[side]
+        tokens, ends = [table[i] for i in ids.tolist()], np.cumsum(n)
+        reached = np.append(0, np.cumsum(self.sizes[side][ids]))[ends]
+        if np.array_equal(reached, np.cumsum(size)) and b"".join(tokens) == b"".join(data):
+            return np.ones(len(data), bool)
+        return np.array([b"".join(tokens[lo:hi]) == d for d, (lo, hi) in zip(data, pairwise([0, *ends.tolist()]), strict=True)])
+
+    def link(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Groups, their number, the number of links and all linked pairs of stretches that end at these bytes."""
+        mark = np.zeros(ends[-1] + 1, np.int8)
+        mark[np.cumsum(self.sizes[0][a])] = 1
+        mark[np.cumsum(self.sizes[1][b])] += 2
         # Between two neighbouring ends of either kind, one token of each side is linked.
-        cuts = np.union1d(a_ends, b_ends)
-        i, j = np.searchsorted(a_ends, cuts), np.searchsorted(b_ends, cuts)
-        pairs, times = np.unique(a_ids[i] * self.width + b_ids[j], return_counts=True)
-        shared = cuts[(a_ends[i] == cuts) & (b_ends[j] == cuts)]
+        cuts = np.flatnonzero(mark)
+        kind = mark[cuts]
+        i, j = (np.cumsum(kind & side > 0) - (kind & side > 0) for side in (1, 2))
+        shared = np.flatnonzero(kind == 3)
+        last = np.searchsorted(cuts, ends)
+        last_group = np.searchsorted(shared, last)
+
         # Ids in the order of groups, the first tokenizer's before the second's, each with the mark after it.
-        place = np.concatenate([2 * np.searchsorted(shared, a_ends), 2 * np.searchsorted(shared, b_ends) + 1])
-        order = np.argsort(place, kind="stable")
-        place = place[order]
-        mark = np.where(np.append(place[1:] != place[:-1], True), 1 + place % 2, 0)
-        written = (mark * self.ids + np.concatenate([a_ids, b_ids])[order]).tolist()
-        groups = "".join([self.written[k] for k in written])[:-1]
-        return Alignment(len(a_ids), len(b_ids), len(shared), len(cuts), groups, pairs, times)
+        to_a, to_b = i[shared] + 1, j[shared] + 1
+        place_a = np.arange(len(a)) + np.repeat(np.append(0, to_b[:-1]), np.diff(to_a, prepend=0))
+        place_b = np.arange(len(b)) + np.repeat(to_a, np.diff(to_b, prepend=0))
+        written = np.zeros(len(a) + len(b), np.int64)
+        written[place_a], written[place_b] = a, b
+        written[place_a[to_a - 1]] += self.ids
+        written[place_b[to_b - 1]] += 2 * self.ids
+        written[place_b[to_b[last_group] - 1]] += self.ids
+        groups = "".join([self.written[k] for k in written.tolist()]).split("\n")[:-1]
+        return groups, np.diff(last_group, prepend=-1), np.diff(last, prepend=-1), a[i] * self.width + b[j]
+
+    def align(self, pieces: list[str]) -> list[Alignment | None]:
+        """Align the tokens of a space and each piece; None for one that they do not give back."""
+        parts = [self.stretches(p) for p in pieces]
+        each = list(chain.from_iterable(parts))
+        new = set(each) - self.known.keys()
+        if len(self.known) + len(new) > KNOWN or self.n_pairs > KNOWN * KNOWN_LINKS:
+            self.forget()
+            new = set(each)
+        if new:
+            self.learn(list(new))
+        at = np.array([*map(self.known.__getitem__, each)])
+        bounds = np.cumsum([0, *map(len, parts)])
+        numbers = self.numbers[:, at]
+        given = np.minimum.reduceat(numbers[0], bounds[:-1]) > 0
+        sums = np.add.reduceat(numbers[:4], bounds[:-1], axis=1)
+
+        # The pairs of all pieces are counted in one sorted list.
+        span = self.ids * self.width
+        linked = self.pairs[spread(numbers[4], numbers[3])] + np.repeat(np.arange(len(parts)) * span, sums[3])
+        linked.sort()
+        starts = np.flatnonzero(np.diff(linked, prepend=-1))
+        pairs, times = linked[starts], np.diff(starts, append=len(linked))
+        ends = np.searchsorted(pairs, np.arange(len(parts) + 1) * span)
+        pairs %= span
+        groups, places = self.groups, at.tolist()
+        return [
+            Alignment(*n, ";".join([groups[k] for k in places[lo:hi]]), pairs[x:y], times[x:y]) if ok else None
+            for ok, n, (lo, hi), (x, y) in zip(given.tolist(), sums.T.tolist(), pairwise(bounds.tolist()), pairwise(ends.tolist()), strict=True)
+        ]
 
 
 @lru_cache(maxsize=1)
@@ -131,20 +202,47 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def align_text(text: str, tokens: Aligner) -> Alignment:
-    """Align a whole text; no tokens if it is empty or any part of it is not given back."""
-    parts = []
-    for piece in tokens.pieces(text):
-        parts.append(tokens.align(piece))
-        if parts[-1] is None:
-            return Alignment()
-    if len(parts) < 2:
-        return parts[0] if parts else Alignment()
+def _joined(parts: list[Alignment | None]) -> Alignment:
+    """A text's alignment from those of its pieces; no tokens if it is empty or any piece is not given back."""
+    if not parts or None in parts:
+        return Alignment()
+    if len(parts) == 1:
+        return parts[0]
     pairs, place = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
     times = np.bincount(place, np.concatenate([p.times for p in parts])).astype(np.int64)
     return Alignment(*[sum(n) for n in list(zip(*parts, strict=True))[:4]], ";".join([p.groups for p in parts]), pairs, times)
 
 
+def align_texts(texts: Iterable[str], tokens: Aligner) -> Iterator[Alignment]:
+    """Align whole texts, in order."""
+    found: list[list] = []
+    block, size = [], 0
+
+    def finish() -> None:
+        for (parts, _), aligned in zip(block, tokens.align([p for _, p in block]), strict=True):
+            parts.append(aligned)
+
+    for text in texts:
+        found.append([])
+        for piece in tokens.pieces(text):
+            block.append((found[-1], piece))
+            size += len(piece)
+            if size >= PIECE:
+                finish()
+                block, size = [], 0
+        if not block:
+            yield from map(_joined, found)
+            found = []
+    if block:
+        finish()
+    yield from map(_joined, found)
+
+
+def align_text(text: str, tokens: Aligner) -> Alignment:
+    """Align a whole text."""
+    return next(align_texts([text], tokens))
+
+
 def align_tokenizers(docs: DataFrame, *, tokenizer: str, pieces: str, keep: list[str] | None = None) -> DataFrame:
     """Align the tokens of each document's whole text by a byte-level ``tokenizers`` JSON file and a sentencepiece model.
 
@@ -158,7 +256,7 @@ def align_tokenizers(docs: DataFrame, *, tokenizer: str, pieces: str, keep: list
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         tokens = aligner(*files.value)
-        rows = [align_text(t.as_py() or "", tokens) for t in texts]
+        rows = list(align_texts((t.as_py() or "" for t in texts), tokens))
         *numbers, groups, pairs, times = zip(*rows, strict=True)
         ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
         return [

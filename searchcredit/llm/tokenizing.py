@@ -104,6 +104,10 @@ class Encoder:
             return self.stretches[word] + (self.pieces.get(marks) or self._piece(marks))
         return self._text(" " + stretch)
 
+    def after_space(self, text: str) -> bytes:
+        """The ids of a space and the text."""
+        return self._stretch(text) if self.cuts else self.encode(" " + text)
+
     def encode(self, text: str) -> bytes:
         if not self.cuts:
             return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)

@@ -72,6 +72,20 @@ def test_alignment_equals_plain_version(plain, monkeypatch):
             assert n_links == sum(expected[3].values()) and n_groups == (groups.count(";") + 1 if groups else 0)
 
 
+def test_repeated_words_are_aligned_once(plain, monkeypatch):
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as first, open(f"{folder}/piece_bpe_32k.model", "rb") as second:
+        tokens = alignment.Aligner(first.read(), second.read())
+    learned, learn = [], tokens.learn
+    monkeypatch.setattr(tokens, "learn", lambda stretches: (learned.extend(stretches), learn(stretches)))
+    found = list(alignment.align_texts(["the cat the cat " * 50, "a cat", "", "a▁b cat", "the"], tokens))
+    assert sorted(learned) == sorted({"the", "cat", "a", "a▁b", "cat "})
+    assert [f.groups for f in found] == [plain(t)[2] for t in ["the cat the cat " * 50, "a cat", "", "a▁b cat", "the"]]
+    monkeypatch.setattr(alignment, "KNOWN", 3)  # words are forgotten and aligned again
+    monkeypatch.setattr(alignment, "PIECE", 20)
+    assert [f.groups for f in alignment.align_texts(texts(200), tokens)] == [plain(t)[2] for t in texts(200)]
+
+
 @pytest.mark.parametrize("frequent", [4e-6, 0.01, 2])
 def test_scores_of_all_documents(spark, scratch_dir, plain, monkeypatch, frequent):
     monkeypatch.setattr(alignment, "FREQUENT", frequent)

@@ -230,3 +230,16 @@ def test_stream_sessions_equal_batch_sessions(spark, scratch_dir):
     batch = sorted(tuple(r) for r in session_rows(number_sessions(vh.where("ip is not null"), 1800)).collect())
     assert streamed == batch
     assert [r[:2] for r in batch] == [("10.0.0.1", 0), ("10.0.0.1", 1), ("10.0.0.2", 0)]
+
+
+def test_clean_landing_writes_a_day_once_for_all_files_present(spark, scratch_dir, monkeypatch):
+    span, base = (dt.date(2026, 3, 1), dt.date(2026, 4, 1)), 1772323200
+    table, quarantine, ckpt, landing = (os.path.join(scratch_dir, x) for x in "tqcl")
+    # Made-up hits of one day in two files; hit 2 repeats hit 1.
+    for i, file in ((2, FILE1), (1, FILE2)):
+        land(spark, [hit(i, file, base, "10.0.0.1", "2", G)], landing)
+    written, replace = [], A.dynamic_overwrite
+    monkeypatch.setattr(A, "dynamic_overwrite", lambda df, path, *by: (written.append(path), replace(df, path, *by)))
+    A.land_clean_hits(spark, landing, table, quarantine, ckpt, span)
+    assert [r.hit_id for r in spark.read.parquet(table).collect()] == [1]
+    assert written.count(quarantine) == 2 and written.count(table) == 1

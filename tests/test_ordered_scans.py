@@ -121,3 +121,10 @@ def test_last_of_class_equals_rank_one(spark, width):
     ranked = {r.hit_id: (r.journey_num, r.event_seq_no == 1) for r in J.rank_in_journey(vh, width=width).collect()}
     last = {r.hit_id: (r.journey_num, r.last_of_class) for r in J.last_of_class(vh, width=width).collect()}
     assert last == ranked
+
+
+def test_journey_numbers_sort_whole_rows_once(spark):
+    rows = spark.createDataFrame([("a", 1, 1, True)], "visitor string, t long, hit_id long, is_purchase boolean")
+    plan = J.number_journeys(rows)._jdf.queryExecution().optimizedPlan().toString()
+    # One window over the rows, one over the table of time buckets.
+    assert plan.count("Window [") == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -128,3 +129,10 @@ def test_journey_numbers_sort_whole_rows_once(spark):
     plan = J.number_journeys(rows)._jdf.queryExecution().optimizedPlan().toString()
     # One window over the rows, one over the table of time buckets.
     assert plan.count("Window [") == 2
+
+
+def test_journey_ranks_sort_whole_rows_in_one_order(spark):
+    rows = spark.createDataFrame([("a", 1, 1, True, None)], "visitor string, t long, hit_id long, is_purchase boolean, is_search boolean")
+    plan = J.rank_in_journey(rows)._jdf.queryExecution().optimizedPlan().toString()
+    orders = {re.sub(r"#\d+L?", "", o) for o in re.findall(r"Window \[.*\], \[[^\]]*\], (\[[^\]]*hit_id[^\]]*\])", plan)}
+    assert orders == {"[t DESC NULLS LAST, hit_id DESC NULLS LAST]"}

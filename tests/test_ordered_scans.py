@@ -131,8 +131,9 @@ def test_journey_numbers_sort_whole_rows_once(spark):
     assert plan.count("Window [") == 2
 
 
-def test_journey_ranks_sort_whole_rows_in_one_order(spark):
+@pytest.mark.parametrize("scan", [J.rank_in_journey, J.last_of_class])
+def test_journey_ranks_sort_whole_rows_in_one_order(spark, scan):
     rows = spark.createDataFrame([("a", 1, 1, True, None)], "visitor string, t long, hit_id long, is_purchase boolean, is_search boolean")
-    plan = J.rank_in_journey(rows)._jdf.queryExecution().optimizedPlan().toString()
+    plan = scan(rows)._jdf.queryExecution().optimizedPlan().toString()
     orders = {re.sub(r"#\d+L?", "", o) for o in re.findall(r"Window \[.*\], \[[^\]]*\], (\[[^\]]*hit_id[^\]]*\])", plan)}
     assert orders == {"[t DESC NULLS LAST, hit_id DESC NULLS LAST]"}

@@ -137,3 +137,15 @@ def test_propensity_beats_chance_on_later_journeys(spark, data_root):
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
     auc = evaluator.evaluate(fitted.transform(M.propensity_inputs(spark, data_dir, later)))
     assert auc > 0.6, auc
+
+
+def test_bot_list_is_broadcast_to_the_hits(spark, data_root):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = M.bot_filtered_search_revenue_report(spark, os.path.join(data_root, "sf0.001"))
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "LeftAnti" in plan
+    assert all("BroadcastHashJoin" in line for line in plan.splitlines() if "LeftAnti" in line)

@@ -49,7 +49,8 @@ def page_rank(
     to 1. Stops when the L1 change of a step is below ``tolerance``, and fails
     if that takes more than ``max_iterations`` steps.
     """
-    spark = nodes.sparkSession
+    # The edges are small, but come from a scan of all hits; they are used several times.
+    edges = materialize(edges)
     out_w = edges.groupBy(F.col("src").alias("page")).agg(F.sum("weight").alias("out_weight"))
     pages = nodes.join(out_w, "page", "left").select(
         "page", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight")

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
+from searchcredit.operators.graph import page_rank
 from searchcredit.operators.markov import CONVERSION, NULL_STATE, START, removal_effects
 from searchcredit.plans import models as M
 
@@ -149,3 +150,18 @@ def test_bot_list_is_broadcast_to_the_hits(spark, data_root):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "LeftAnti" in plan
     assert all("BroadcastHashJoin" in line for line in plan.splitlines() if "LeftAnti" in line)
+
+
+def test_page_rank_computes_its_edges_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(weight):
+        computed.add(1)
+        return weight
+
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 2), ("b", "c", 1)], "src string, dst string, weight long")
+    edges = edges.select("src", "dst", counted.asNondeterministic()("weight").alias("weight"))
+    scores = page_rank(spark.createDataFrame([("a",), ("b",), ("c",)], "page string"), edges, tolerance=1.0)
+    assert scores.count() == 3
+    assert computed.value == 3
